@@ -115,3 +115,18 @@ REQUEST_SCHEMA = T.StructType([
 CHECK_RESULT_COLUMNS = [
     "relation", "check_name", "column_name", "severity", "failures", "failing_rows", "status",
 ]
+
+D = T.DateType()
+B = T.BooleanType()
+I = T.IntegerType()
+_STAGING_TYPES = {
+    "date_creation_etab": D, "date_fermeture_etab": D, "date_creation_ul": D,
+    "est_siege": B, "annee_snapshot": I, "mois_snapshot": I,
+}
+STAGING_SCHEMA = T.StructType([T.StructField(c, _STAGING_TYPES.get(c, S), True) for c in STAGING_COLUMNS])
+FACT_SCHEMA = T.StructType(STAGING_SCHEMA.fields + [
+    T.StructField("partition_annee_mois", S, True),
+    T.StructField("etablissement_sk", S, True),
+    T.StructField("est_actif", B, True),
+    T.StructField("dbt_loaded_at", T.TimestampType(), True),
+])
