@@ -35,7 +35,7 @@ def establishments_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 def establishments_by_commune_epoch_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with mean age falling back to the raw epoch creation timestamp."""
     active = models.active_establishments(
-        staged(spark, data_dir, keep=["DATE_CREATION_ETAB"]), keep=["DATE_CREATION_ETAB"]
+        staged(spark, data_dir, keep=["DATE_CREATION_ETAB"]), keep=["raw_DATE_CREATION_ETAB"]
     )
     return models.establishments_by_commune(
         active, MART_AS_OF, creation_date=models.creation_date_with_epoch_fallback()

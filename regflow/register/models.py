@@ -93,9 +93,10 @@ def stage_establishments(raw: DataFrame, keep: list[str] | None = None) -> DataF
     """Clean, type and filter raw rows into the 26-column staging relation.
 
     No deduplication. ``keep`` carries extra raw columns through unchanged, after
-    the staging columns (used by analyses that compare a staged value with its raw one).
+    the staging columns, named ``raw_<NAME>`` (Spark resolves names case-insensitively,
+    so a raw name must not sit next to its lower-case staged namesake).
     """
-    extra = [F.col(c) for c in (keep or [])]
+    extra = [F.col(c).alias(f"raw_{c}") for c in (keep or [])]
     return raw.where(staging_filter()).select(*staging_projection(), *extra)
 
 
@@ -160,7 +161,7 @@ def establishments_by_commune(
 
 def creation_date_with_epoch_fallback() -> Column:
     """Parsed creation date, else the UTC date of the raw epoch timestamp."""
-    return F.coalesce(F.col("date_creation_etab"), epoch_micros_to_date("DATE_CREATION_ETAB"))
+    return F.coalesce(F.col("date_creation_etab"), epoch_micros_to_date("raw_DATE_CREATION_ETAB"))
 
 
 def volume_measures(raw: DataFrame) -> list[Column]:
