@@ -207,3 +207,27 @@ SELECT etablissement_sk, min(partition_annee_mois) AS partition_annee_mois, coun
          etat_unite_legale, annee_snapshot, mois_snapshot, partition_annee_mois, etablissement_sk,
          est_actif)) AS versions
 FROM f GROUP BY 1 HAVING count(*) > 1"""
+
+
+def merge_fact_rows(spark: SparkSession, source_raw: DataFrame, path: str) -> list[str]:
+    """Upsert the facts of a batch of raw rows (corrections and new rows) into the fact at ``path``."""
+    from regflow.operators.incremental import merge_upsert
+
+    return merge_upsert(spark, facts_of(source_raw), path, "etablissement_sk", FACT_PARTITION, FACT_SCHEMA)
+
+
+def staged_rows_newer_than(target_raw: DataFrame, source_raw: DataFrame) -> DataFrame:
+    """Staged source rows whose month label is strictly above the target's greatest label.
+
+    The target's greatest label is one scalar; with no target row it is NULL and
+    nothing qualifies.
+    """
+    from regflow.operators.incremental import newer_than
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return models.stage_establishments(rows).withColumn(
+            FACT_PARTITION, models.month_label("annee_snapshot", "mois_snapshot")
+        )
+
+    threshold = labelled(target_raw).agg(F.max(FACT_PARTITION).alias("m")).first()["m"]
+    return newer_than(labelled(source_raw), FACT_PARTITION, threshold).select("siren", "nic", "siret", FACT_PARTITION)
