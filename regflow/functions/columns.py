@@ -40,12 +40,13 @@ def clean_sentinels(c: ColumnOrName, sentinels: Iterable[str] = MISSING_SENTINEL
 
 
 def parse_date(c: ColumnOrName) -> Column:
-    """Parse ISO date text (a trailing time is allowed); NULL unless it names a real day."""
+    """Parse ISO date text (a trailing time is allowed); NULL unless it names a real day.
+
+    The pattern fixes the shape; the cast of the first ten characters then rejects
+    impossible days such as 2021-02-30 (a cast is much cheaper than a formatter parse).
+    """
     text = col(c)
-    return F.when(
-        text.rlike(ISO_DATE_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def epoch_micros_to_date(c: ColumnOrName) -> Column:

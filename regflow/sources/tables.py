@@ -25,9 +25,24 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A named table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Use every core on an input that scans as fewer splits than the cluster has slots.
+
+    Parquet splits at row-group boundaries, so a file written as one row group is
+    read by one task. Such an input is small; it is redistributed round-robin
+    (a cheap exchange) so that the per-row work runs in parallel. A large input
+    already scans as many splits and is returned unchanged, with no exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
