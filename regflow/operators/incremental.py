@@ -3,9 +3,8 @@
 Parquet has no row-level writes, so every change is expressed as "compute the
 new content of some partitions, then replace exactly those partitions" with
 dynamic partition overwrite. A retried write replaces the same partitions
-again, so runs are idempotent. Data that is read from the table being
-rewritten is first checkpointed to the shared checkpoint folder, which cuts
-the lineage and keeps the rewrite safe even if an executor is lost.
+again, so runs are idempotent. A rewrite may read the partitions it replaces:
+the new files are swapped in only at job commit, after all reads are done.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regflow.sources.tables import overwrite_partitions, table_exists, write_table
+from regflow.sources.tables import overwrite_partitions, rewrite_partitions, table_exists, write_table
 
 
 class MergeConflict(RuntimeError):
@@ -108,8 +107,7 @@ def rewrite_with_columns(
     The converted rows are checkpointed before the table is overwritten in place.
     """
     old = read_partitioned(spark, path, old_schema)
-    converted = sync_columns(old, new_schema).checkpoint(eager=True)
-    overwrite_partitions(converted, path, [partition_col])
+    rewrite_partitions(sync_columns(old, new_schema), path, [partition_col])
 
 
 def merge_upsert(
@@ -140,8 +138,7 @@ def merge_upsert(
         target.where(F.col(partition_col).isin(touched))
         .join(source.select(key).distinct(), key, "left_anti")
     )
-    merged = kept.unionByName(source.select(*schema.fieldNames())).checkpoint(eager=True)
-    overwrite_partitions(merged, path, [partition_col])
+    rewrite_partitions(kept.unionByName(source.select(*schema.fieldNames())), path, [partition_col])
     return sorted(t for t in touched if t is not None)
 
 

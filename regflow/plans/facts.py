@@ -17,7 +17,7 @@ from regflow.operators.joins import broadcast_if_small
 from regflow.plans.staging import STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw
 from regflow.register import models
 from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA
-from regflow.sources.tables import write_table
+from regflow.sources.tables import spread_small_scan, write_table
 from regflow.workspace import new_workspace
 
 # Load time of the nightly build the fact jobs stand for (06:00 UTC).
@@ -39,8 +39,13 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_full_refresh(spark: SparkSession, raw_rows: DataFrame, path: str) -> None:
-    """Replace the whole fact table with the facts of ``raw_rows``."""
-    write_table(facts_of(raw_rows), path, [FACT_PARTITION])
+    """Replace the whole fact table with the facts of ``raw_rows``.
+
+    No exchange is planned for a large input: each task writes the month files of
+    its own split. Only an input scanned as fewer splits than there are task slots
+    is spread first, so that encoding the Parquet output uses every core.
+    """
+    write_table(spread_small_scan(facts_of(raw_rows), FACT_PARTITION), path, [FACT_PARTITION])
 
 
 def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from regflow.register.schemas import (
     FILE_COLUMN,
     RAW_TABLE_SCHEMA,
 )
-from regflow.sources.tables import append_rows, overwrite_partitions, read_table, write_table
+from regflow.sources.tables import append_rows, read_table, spread_small_scan, write_table
 from regflow.workspace import new_workspace
 
 ERASURE_NOW = dt.datetime(2026, 9, 15, 10, 0, 0)
@@ -43,7 +43,7 @@ def audit_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write raw rows as the register's raw table, partitioned by delivery file."""
-    write_table(rows.select(*RAW_TABLE_SCHEMA.fieldNames()), path, [FILE_COLUMN])
+    write_table(spread_small_scan(rows.select(*RAW_TABLE_SCHEMA.fieldNames()), FILE_COLUMN), path, [FILE_COLUMN])
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
@@ -73,13 +73,7 @@ def erase_raw_table(
                     _audit_with_request_schema())
     subjects = privacy.requested_subjects(requests)
     erased = privacy.erase_subjects(table, subjects)
-    touched = erased.where("_changed").select(FILE_COLUMN).distinct()
-    rewritten = (
-        erased.join(F.broadcast(touched), FILE_COLUMN, "left_semi")
-        .select(*RAW_TABLE_SCHEMA.fieldNames())
-        .checkpoint(eager=True)
-    )
-    overwrite_partitions(rewritten, path, [FILE_COLUMN])
+    privacy.rewrite_touched_partitions(erased, path, FILE_COLUMN, RAW_TABLE_SCHEMA.fieldNames())
 
 
 def _audit_with_request_schema():
@@ -145,13 +139,7 @@ def erase_fact_table(spark: SparkSession, path: str, requests: DataFrame) -> Non
     erased = privacy.erase_subjects(
         fact, subjects, key="siren", status="statut_diffusion", replacements=privacy.FACT_REPLACEMENTS
     )
-    touched = erased.where("_changed").select(FACT_PARTITION).distinct()
-    rewritten = (
-        erased.join(F.broadcast(touched), FACT_PARTITION, "left_semi")
-        .select(*FACT_SCHEMA.fieldNames())
-        .checkpoint(eager=True)
-    )
-    overwrite_partitions(rewritten, path, [FACT_PARTITION])
+    privacy.rewrite_touched_partitions(erased, path, FACT_PARTITION, FACT_SCHEMA.fieldNames())
 
 
 def erasure_propagation_check(spark: SparkSession, data_dir: str) -> DataFrame:

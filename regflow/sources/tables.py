@@ -31,17 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_small_scan(df) if spread else df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
     """Use every core on an input that scans as fewer splits than the cluster has slots.
 
     Parquet splits at row-group boundaries, so a file written as one row group is
-    read by one task. Such an input is small; it is redistributed round-robin
-    (a cheap exchange) so that the per-row work runs in parallel. A large input
-    already scans as many splits and is returned unchanged, with no exchange.
+    read by one task. Such an input is small; it is redistributed (a cheap
+    exchange) so that the per-row work and the Parquet encoding run in parallel.
+    With ``keys`` (the output's partition columns) rows of one output partition
+    meet in one task, so each partition is written as one file. A large input
+    already scans as many splits and is returned unchanged, with no exchange, so
+    no output partition is ever funnelled into one task at scale.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *keys) if keys else df.repartition(slots)
     return df
 
 
@@ -77,6 +80,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str])
     )
 
 
+def rewrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
+    """Replace partitions of the table at ``path`` with ``df``, which may read that table.
+
+    Dynamic overwrite writes the new files into a staging folder and swaps each
+    partition in only at job commit, after every task has finished reading; a task
+    lost before the commit is recomputed from the untouched old files. So reading
+    and rewriting the same partitions is safe without first copying the input.
+    """
+    overwrite_partitions(df, path, partition_by)
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     writer = df.write.mode("append")
     parts = list(partition_by)

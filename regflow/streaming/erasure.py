@@ -59,13 +59,7 @@ def handle_requests(
         overwrite_partitions(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), audit_path, ["batch_id"])
     table = read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA)
     erased = privacy.erase_subjects(table, privacy.requested_subjects(requests))
-    touched = erased.where("_changed").select(FILE_COLUMN).distinct()
-    rewritten = (
-        erased.join(F.broadcast(touched), FILE_COLUMN, "left_semi")
-        .select(*RAW_TABLE_SCHEMA.fieldNames())
-        .checkpoint(eager=True)
-    )
-    overwrite_partitions(rewritten, raw_path, [FILE_COLUMN])
+    privacy.rewrite_touched_partitions(erased, raw_path, FILE_COLUMN, RAW_TABLE_SCHEMA.fieldNames())
 
 
 def erase_request_stream(
