@@ -18,7 +18,9 @@ MART_AS_OF = dt.date(2026, 9, 15)
 
 def build_commune_mart(spark: SparkSession, data_dir: str, as_of: dt.date = MART_AS_OF) -> DataFrame:
     """The mart as a lazy DataFrame (not written)."""
-    return models.establishments_by_commune(models.active_establishments(staged(spark, data_dir)), as_of)
+    return models.establishments_by_commune(
+        models.active_establishments(staged(spark, data_dir, spread=True)), as_of
+    )
 
 
 def establishments_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
