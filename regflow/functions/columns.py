@@ -97,6 +97,30 @@ def rounded_percent(num: ColumnOrName, den: ColumnOrName, digits: int = 2) -> Co
     return F.when(d > 0, scaled.cast("double") / F.lit(float(scale)))
 
 
+def bounded_id(c: ColumnOrName, max_length: int, strict: bool = False) -> Column:
+    """An id as text; with ``strict``, a value longer than ``max_length`` fails the job.
+
+    Ids stay text so that leading zeros survive; nothing is padded or trimmed.
+    """
+    text = col(c).cast("string")
+    if not strict:
+        return text
+    return F.when(F.length(text) > max_length,
+                  F.raise_error(F.concat(F.lit(f"id longer than {max_length}: "), text))).otherwise(text)
+
+
+def stamp_run(df, now: dt.datetime | None = None, user: str | None = None,
+              time_column: str = "loaded_at", user_column: str | None = None):
+    """Add the run's time (and user) to every row: a fixed value when given, else the clock.
+
+    A fixed value keeps results reproducible; the clock is evaluated once per query.
+    """
+    out = df.withColumn(time_column, timestamp_utc(now) if now is not None else F.current_timestamp())
+    if user_column:
+        out = out.withColumn(user_column, F.lit(user) if user is not None else F.current_user())
+    return out
+
+
 def timestamp_utc(value: dt.datetime) -> Column:
     """A TIMESTAMP literal for a wall-clock time read in UTC."""
     return F.lit(value.replace(tzinfo=dt.timezone.utc))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions.columns import (
     UNKNOWN_CATEGORY,
+    bounded_id,
     clean_sentinels,
     date_lit,
     epoch_micros_to_date,
@@ -29,7 +30,7 @@ from regflow.functions.columns import (
     year_diff,
 )
 from regflow.functions.predicates import all_equal, flag_equals
-from regflow.operators.metrics import count_where, representative_value
+from regflow.operators.metrics import avg_age_years, count_where, representative_value
 from regflow.register.schemas import ACTIVE_COLUMNS, FACT_COLUMNS, STAGING_COLUMNS
 
 ACTIVE_STATE = "Actif"
@@ -56,12 +57,15 @@ def staging_filter() -> Column:
     )
 
 
-def staging_projection() -> list[Column]:
-    """The 26 staging columns computed from raw, in relation order."""
+def staging_projection(strict_ids: bool = False) -> list[Column]:
+    """The 26 staging columns computed from raw, in relation order.
+
+    With ``strict_ids`` an id longer than its declared length (9, 5, 14) fails the job.
+    """
     exprs = {
-        "siren": F.col("SIREN").cast("string"),
-        "nic": F.col("NIC").cast("string"),
-        "siret": F.col("SIRET").cast("string"),
+        "siren": bounded_id("SIREN", 9, strict_ids),
+        "nic": bounded_id("NIC", 5, strict_ids),
+        "siret": bounded_id("SIRET", 14, strict_ids),
         "date_creation_etab": parse_date("DATE_CREATION_ETAB_PARSED"),
         "date_fermeture_etab": parse_date("DATE_FERMETURE_ETAB"),
         "date_creation_ul": parse_date("DATE_CREATION_UL"),
@@ -147,7 +151,7 @@ def establishments_by_commune(
             F.count(F.lit(1)).alias("nb_etablissements"),
             count_where(F.col("est_siege")).alias("nb_sieges"),
             count_where(F.col("est_employeur") == EMPLOYER).alias("nb_employeurs"),
-            F.avg(year_diff(created, date_lit(as_of)).cast("double")).alias("anciennete_moy_annees"),
+            avg_age_years(created, as_of).alias("anciennete_moy_annees"),
             representative_value("code_naf_etab").alias("naf_dominant"),
         )
     )

@@ -138,6 +138,32 @@ def schema_diff(spark: SparkSession, file_schema: T.StructType, table_schema: T.
     )
 
 
+@dataclass
+class FilesLoad:
+    accepted: DataFrame | None
+    rejected: DataFrame | None
+    unreadable: list[str]
+
+
+def load_files_skip_errors(
+    spark: SparkSession, paths: Sequence[str], table_schema: T.StructType, file_column: str = "FICHIER"
+) -> FilesLoad:
+    """Load delivery files by name, keeping on past bad input.
+
+    Files are grouped by their own schema and each group is read in one pass; the
+    file name of every row comes from the reader's ``_metadata`` column. Unreadable
+    files are listed, not loaded; unconvertible rows are returned as rejects. The
+    source files are left in place.
+    """
+    groups, unreadable = readable_parquet_files(spark, paths)
+    accepted = rejected = None
+    for _, files in groups.values():
+        loaded = load_by_name(spark.read.parquet(*files), table_schema, F.col("_metadata.file_name"), file_column)
+        accepted = loaded.accepted if accepted is None else accepted.unionByName(loaded.accepted)
+        rejected = loaded.rejected if rejected is None else rejected.unionByName(loaded.rejected)
+    return FilesLoad(accepted, rejected, unreadable)
+
+
 def readable_parquet_files(spark: SparkSession, paths: Sequence[str]) -> tuple[dict, list[str]]:
     """Group Parquet files by schema, and list the files whose footer cannot be read.
 

@@ -17,11 +17,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regflow.register.schemas import FILE_COLUMN, RAW_SCHEMA, RAW_TABLE_SCHEMA
-from regflow.sources.ingest import load_by_name, readable_parquet_files
+from regflow.sources.ingest import load_files_skip_errors
 from regflow.sources.tables import overwrite_partitions
 
 SKIPPED_SCHEMA = "path string, fichier string, reason string, batch_id long"
@@ -47,19 +46,14 @@ def landing_paths(spark: SparkSession, landing_dir: str, max_files: int) -> Data
 def load_files(spark: SparkSession, paths: list[str], raw_path: str, quarantine_path: str,
                skipped_path: str, batch_id: int) -> None:
     """Load the given delivery files into the raw table by name (one micro-batch)."""
-    groups, unreadable = readable_parquet_files(spark, paths)
-    accepted, rejected = None, None
-    for _, files in groups.values():
-        data = spark.read.parquet(*files)
-        loaded = load_by_name(data, RAW_SCHEMA, F.col("_metadata.file_name"))
-        accepted = loaded.accepted if accepted is None else accepted.unionByName(loaded.accepted)
-        rejected = loaded.rejected if rejected is None else rejected.unionByName(loaded.rejected)
-    if accepted is not None:
-        overwrite_partitions(accepted.select(*RAW_TABLE_SCHEMA.fieldNames()), raw_path, [FILE_COLUMN])
-        overwrite_partitions(rejected, quarantine_path, ["fichier"])
-    if unreadable:
+    loaded = load_files_skip_errors(spark, paths, RAW_SCHEMA)
+    if loaded.accepted is not None:
+        overwrite_partitions(loaded.accepted.select(*RAW_TABLE_SCHEMA.fieldNames()), raw_path, [FILE_COLUMN])
+        overwrite_partitions(loaded.rejected, quarantine_path, ["fichier"])
+    if loaded.unreadable:
+        # One row per unreadable file of this batch: a list bounded by the batch size.
         skipped = spark.createDataFrame(
-            [(p, file_name_of(p), "unreadable", batch_id) for p in unreadable], SKIPPED_SCHEMA
+            [(p, file_name_of(p), "unreadable", batch_id) for p in loaded.unreadable], SKIPPED_SCHEMA
         )
         overwrite_partitions(skipped, skipped_path, ["fichier"])
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regflow.functions.columns import rounded_percent
 from regflow.register import models
 from regflow.register.schemas import RAW_SCHEMA
-from regflow.sources.ingest import load_by_name, readable_parquet_files
+from regflow.sources.ingest import load_files_skip_errors
 from regflow.sources.tables import overwrite_partitions, table_exists
 from regflow.streaming.landing import landing_paths
 
@@ -59,14 +59,10 @@ def monitor_deliveries(
         paths = sorted(r.path for r in df.collect())
         if not paths:
             return
-        groups, _ = readable_parquet_files(spark, paths)
-        parts = None
-        for _, files in groups.values():
-            rows = load_by_name(spark.read.parquet(*files), RAW_SCHEMA, F.col("_metadata.file_name")).accepted
-            m = delivery_measures(rows)
-            parts = m if parts is None else parts.unionByName(m)
-        if parts is None:
+        loaded = load_files_skip_errors(spark, paths, RAW_SCHEMA)
+        if loaded.accepted is None:
             return
+        parts = delivery_measures(loaded.accepted)
         overwrite_partitions(parts, partials_path, ["fichier"])
         new = [r.fichier for r in parts.select("fichier").collect()]
         totals = running_totals(spark.read.parquet(partials_path)).where(F.col("fichier").isin(new))
