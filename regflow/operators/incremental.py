@@ -29,13 +29,42 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def partition_dirs(spark: SparkSession, path: str, col: str) -> list[str] | None:
+    """Values of the top-level ``col=value`` folders of a table that hold data files.
+
+    A metadata-only listing, one entry per partition (a month here), so it stays small
+    however many files the table has. None when the table is not laid out that way.
+    """
+    import urllib.parse
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    values, prefix = [], f"{col}="
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if not st.isDirectory() or not name.startswith(prefix):
+            return None
+        has_data = any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(st.getPath()))
+        value = urllib.parse.unquote(name[len(prefix):])
+        if has_data and value != "__HIVE_DEFAULT_PARTITION__":
+            values.append(value)
+    return values
+
+
 def max_partition(spark: SparkSession, path: str, schema: T.StructType, col: str) -> str | None:
     """Greatest value of ``col`` in the table, or None when it is absent or empty.
 
-    Only the partition column is read, so the scan touches no data pages.
+    For a table partitioned by ``col`` this is read from the partition folder names;
+    otherwise only ``col`` is scanned.
     """
     if not table_exists(spark, path):
         return None
+    values = partition_dirs(spark, path, col)
+    if values is not None:
+        return max(values) if values else None
     row = read_partitioned(spark, path, schema).agg(F.max(col).alias("m")).first()
     return row["m"] if row else None
 
@@ -156,19 +185,14 @@ def reprocess_from(
     rows any more (it could not be emptied by a partition overwrite).
     """
     rebuilt = src.where(F.col(partition_col) >= F.lit(from_value))
+    # Both sets hold one value per month partition, so they are small.
     have = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
-    existing = {
-        r[0]
-        for r in read_partitioned(spark, path, schema)
-        .where(F.col(partition_col) >= F.lit(from_value))
-        .select(partition_col).distinct().collect()
-    }
+    listed = partition_dirs(spark, path, partition_col)
+    if listed is None:
+        listed = [r[0] for r in read_partitioned(spark, path, schema).select(partition_col).distinct().collect()]
+    existing = {v for v in listed if v is not None and v >= from_value}
     stale = sorted(existing - have)
     if stale:
         raise RuntimeError(f"partitions {stale} would become empty; run a full refresh instead")
     overwrite_partitions(rebuilt, path, [partition_col])
     return sorted(have)
-
-
-def partition_values(df: DataFrame, col: str) -> Sequence[str]:
-    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
