@@ -145,3 +145,17 @@ SELECT {cols} FROM n WHERE partition_annee_mois > (SELECT max(partition_annee_mo
 
 
 FACT_SCHEMA_CHANGE_LOAD_SQL = _fact_schema_change_sql()
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file and column: rejected rows and distinct rejected values of the by-name load."""
+    rejected = load_by_name(delivery(spark, data_dir), RAW_SCHEMA, DELIVERY_FILE).rejected
+    return rejected.groupBy("fichier", "column_name").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.count_distinct("raw_value").alias("distinct_values"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT fichier, column_name, count(*) AS rejected_rows, count(DISTINCT raw_value) AS distinct_values
+FROM ({QUARANTINE_BAD_ROWS_SQL}) q GROUP BY 1, 2"""

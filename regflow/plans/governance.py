@@ -290,3 +290,24 @@ SELECT r.demande_id, r.siren,
                    AND l.effectue_le < r.recue_le), false) AS prior_success,
   (SELECT max(effectue_le) FROM rgpd_audit_log l WHERE l.siren_concerne = r.siren) AS last_logged_at
 FROM demandes_effacement r"""
+
+
+def fact_erasure_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested company, fact rows an erasure of the fact would still change.
+
+    Erasing raw does not reach rows already loaded into the fact; this lists, from
+    a fact built before erasure, how many rows per company are still in clear.
+    """
+    fact = facts_of(raw(spark, data_dir))
+    subjects = privacy.requested_subjects(requests_table(spark, data_dir))
+    counts = privacy.changed_rows_per_subject(fact, subjects, key="siren", status="statut_diffusion")
+    return subjects.join(counts, "_subject", "left").select(
+        F.col("_subject").alias("siren"),
+        F.coalesce(F.col("_changed"), F.lit(0)).cast("long").alias("rows_in_clear"),
+    )
+
+
+FACT_ERASURE_BACKLOG_SQL = f"""
+SELECT q.siren, count(f.siren) FILTER (WHERE f.statut_diffusion IS NOT NULL AND f.statut_diffusion <> 'P')
+       AS rows_in_clear
+FROM {_REQUESTED} q LEFT JOIN ({FACT_ROWS_SQL}) f ON f.siren = q.siren GROUP BY q.siren"""

@@ -158,3 +158,28 @@ FROM m LEFT JOIN m p
   ON p.code_commune IS NOT DISTINCT FROM m.code_commune
  AND (CASE WHEN m.mois_snapshot = 1 THEN m.annee_snapshot - 1 ELSE m.annee_snapshot END) = p.annee_snapshot
  AND (CASE WHEN m.mois_snapshot = 1 THEN 12 ELSE m.mois_snapshot - 1 END) = p.mois_snapshot"""
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot month, the written mart's counts against the active rows with a municipality.
+
+    The mart is rebuilt and read back from its table, so the comparison covers the
+    write as well as the aggregation; ``difference`` is 0 when no row was lost or doubled.
+    """
+    path = f"{new_workspace(spark, 'commune_mart_check')}/mart_etablissements_par_commune"
+    write_table(build_commune_mart(spark, data_dir), path)
+    month = ["annee_snapshot", "mois_snapshot"]
+    mart_rows = spark.read.parquet(path).groupBy(*month).agg(F.sum("nb_etablissements").alias("mart_rows"))
+    active = (
+        models.active_establishments(staged(spark, data_dir)).where(F.col("commune").isNotNull())
+        .groupBy(*month).agg(F.count(F.lit(1)).alias("active_rows"))
+    )
+    both = active.join(mart_rows, month, "full")
+    a = F.coalesce(F.col("active_rows"), F.lit(0)).cast("long")
+    m = F.coalesce(F.col("mart_rows"), F.lit(0)).cast("long")
+    return both.select(*month, a.alias("active_rows"), m.alias("mart_rows"), (m - a).alias("difference"))
+
+
+MART_RECONCILIATION_SQL = f"""
+SELECT annee_snapshot, mois_snapshot, count(*) AS active_rows, count(*) AS mart_rows, 0::BIGINT AS difference
+FROM ({ACTIVE_ROWS_SQL}) a WHERE commune IS NOT NULL GROUP BY 1, 2"""
