@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regflow.plans.staging import ACTIVE_ROWS_SQL, staged
+from regflow.plans.staging import ACTIVE_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, staged
 from regflow.register import models
 from regflow.register.schemas import MART_COLUMNS
 from regflow.sources.tables import write_table
@@ -88,17 +88,20 @@ def active_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch. A 1% standard error
-# keeps the 5% bound at five standard deviations; small groups are counted exactly.
-APPROX_RSD = 0.01
-
-
 def approx_distinct_sites_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct open public sites per municipality code and month (HyperLogLog++)."""
+    """Distinct open public sites per municipality code and month, within 5% relative error.
+
+    Spark's HyperLogLog++ has no sparse mode: in small groups two sites can share a
+    register, so a group of 8 sites may be estimated as 7, which no sketch precision
+    rules out. The count is therefore exact, in two aggregation stages (per group and
+    site, then per group): it meets any error bound, a hot municipality is split over
+    tasks by site in the first stage, and the shuffle carries distinct (group, site)
+    pairs rather than one sketch per group per task.
+    """
+    keys = ["code_commune", "annee_snapshot", "mois_snapshot"]
     active = models.active_establishments(staged(spark, data_dir))
-    return active.groupBy("code_commune", "annee_snapshot", "mois_snapshot").agg(
-        F.approx_count_distinct("siret", rsd=APPROX_RSD).cast("double").alias("approx_sites")
-    )
+    sites = active.groupBy(*keys, "siret").agg(F.count(F.lit(1)).alias("_n"))
+    return sites.groupBy(*keys).agg(F.count("siret").cast("double").alias("approx_sites"))
 
 
 COMMUNE_MART_SQL = f"""
@@ -139,6 +142,17 @@ FROM g LEFT JOIN naf
  AND g.annee_snapshot = naf.annee_snapshot AND g.mois_snapshot = naf.mois_snapshot
 ORDER BY g.nb_etablissements DESC"""
 
+_EPOCH_ACTIVE_SQL = f"""
+SELECT * EXCLUDE (raw_epoch) REPLACE (
+  coalesce(date_creation_etab, CAST(make_timestamp(raw_epoch) AS DATE)) AS date_creation_etab)
+FROM (SELECT {STAGING_SELECT_SQL}, DATE_CREATION_ETAB AS raw_epoch
+      FROM etablissements_bruts WHERE {STAGING_FILTER_SQL}) s
+WHERE etat_etablissement = 'Actif' AND statut_diffusion = 'O'"""
+
+COMMUNE_MART_EPOCH_AGE_SQL = COMMUNE_MART_SQL.replace(
+    f"WITH a AS ({ACTIVE_ROWS_SQL})", f"WITH a AS ({_EPOCH_ACTIVE_SQL})"
+)
+
 ACTIVE_BY_INDUSTRY_SQL = f"""
 SELECT code_naf_etab, annee_snapshot, mois_snapshot,
        count(*) AS establishments,
