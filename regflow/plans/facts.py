@@ -43,9 +43,10 @@ def write_full_refresh(spark: SparkSession, raw_rows: DataFrame, path: str) -> N
 
     No exchange is planned for a large input: each task writes the month files of
     its own split. Only an input scanned as fewer splits than there are task slots
-    is spread first, so that encoding the Parquet output uses every core.
+    is spread first, by snapshot year and month (which determine the month label),
+    so that staging and Parquet encoding use every core and each month is one file.
     """
-    write_table(spread_small_scan(facts_of(raw_rows), FACT_PARTITION), path, [FACT_PARTITION])
+    write_table(facts_of(spread_small_scan(raw_rows, "ANNEE", "MOIS")), path, [FACT_PARTITION])
 
 
 def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
