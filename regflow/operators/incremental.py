@@ -9,7 +9,6 @@ the new files are swapped in only at job commit, after all reads are done.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,7 +8,6 @@ dialect over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regflow.register import models
 from regflow.sources.tables import read_table

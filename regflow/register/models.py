@@ -27,7 +27,6 @@ from regflow.functions.columns import (
     surrogate_key,
     timestamp_ntz,
     timestamp_utc,
-    year_diff,
 )
 from regflow.functions.predicates import all_equal, flag_equals
 from regflow.operators.metrics import avg_age_years, count_where, representative_value

@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 from conftest import assert_matches_sql
-from pyspark.sql import functions as F
 
 from regflow.operators.incremental import MergeConflict, incremental_load, merge_upsert, read_partitioned
 from regflow.plans import facts

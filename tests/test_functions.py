@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from regflow.functions.columns import (
     clean_sentinels,
     epoch_micros_to_date,
