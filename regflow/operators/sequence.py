@@ -25,7 +25,10 @@ def with_row_number(
     The ordered rows are checkpointed to the shared checkpoint folder so that the
     count and the numbering see the same partitions, even after an executor loss.
     """
+    from regflow.workspace import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = (
