@@ -35,8 +35,14 @@ def requested_subjects(requests: DataFrame, subject: str = "siren") -> DataFrame
     return requests.where(F.col(subject).isNotNull()).select(F.col(subject).alias("_subject")).distinct()
 
 
-def erasable(status: str) -> Column:
-    """Rows an erasure changes: a status that is neither NULL nor already opted out."""
+def erasable(status: str, include_null_status: bool = False) -> Column:
+    """Rows an erasure changes: a status that is neither NULL nor already opted out.
+
+    ``include_null_status`` also erases rows whose status is NULL (by default they are
+    left alone, so hollow rows keep whatever they hold).
+    """
+    if include_null_status:
+        return F.col(status).isNull() | (F.col(status) != OPTED_OUT)
     return F.col(status).isNotNull() & (F.col(status) != OPTED_OUT)
 
 
@@ -54,15 +60,17 @@ def erase_subjects(
     key: str = "SIREN",
     status: str = "STATUT_DIFFUSION",
     replacements: Mapping[str, str] = RAW_REPLACEMENTS,
+    include_null_status: bool = False,
 ) -> DataFrame:
     """Apply the erasure rule: on requested rows whose status is not NULL and not 'P',
     replace the personal columns and set the status to 'P'. Other rows are unchanged.
 
     Idempotent: erased rows have status 'P' and are left alone by a second pass.
     Adds ``_changed`` (true on rows this pass changes); callers drop it before writing.
+    ``replacements`` may name more columns (for example every tagged personal column).
     """
     marked = mark_requested(df, subjects, key)
-    hit = F.col("_requested") & erasable(status)
+    hit = F.col("_requested") & erasable(status, include_null_status)
     out = []
     for c in df.columns:
         if c in replacements:

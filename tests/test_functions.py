@@ -114,6 +114,22 @@ def test_mart_edges(spark):
     assert sum(r.nb_etablissements for r in out) == 5
 
 
+def test_privacy_tags_survive_staging_fact_and_parquet(spark, sf0001):
+    from regflow.plans import facts, staging
+    from regflow.register.schemas import PERSONAL_STAGING_COLUMNS
+    from regflow.workspace import new_workspace
+
+    staged = staging.stage_establishments(spark, sf0001)
+    assert models.personal_columns(staged) == [c for c in staged.columns if c in PERSONAL_STAGING_COLUMNS]
+    assert len(models.personal_columns(staged)) == 8
+    assert staged.schema["nic"].metadata == {"pii": False, "rgpd_category": "identifiant partiel"}
+    fact = facts.facts_of(staging.raw(spark, sf0001))
+    assert models.personal_columns(fact) == models.personal_columns(staged)
+    path = new_workspace(spark, "test_tags") + "/t"
+    fact.write.parquet(path)
+    assert models.personal_columns(spark.read.parquet(path)) == models.personal_columns(staged)
+
+
 def formatted_plan(spark, df) -> str:
     return spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 

@@ -105,6 +105,18 @@ def test_erasure_is_idempotent_and_second_request_is_partial(spark):
     assert other.DENOMINATION_UNITE_LEGALE == "NAME 000000008"
 
 
+def test_erasure_options_null_status_and_wider_replacements(spark):
+    rows = [_raw_row("000000009", "00001", 2025, 9, status=None, COMMUNE="TOWN", FICHIER="f"),
+            _raw_row("000000009", "00002", 2025, 9, status="O", COMMUNE="TOWN", FICHIER="f")]
+    df = spark.createDataFrame([tuple(r[n] for n in RAW_TABLE_SCHEMA.fieldNames()) for r in rows], RAW_TABLE_SCHEMA)
+    subjects = privacy.requested_subjects(_requests(spark, [(1, "000000009", dt.datetime(2026, 1, 1))]))
+    wide = {**privacy.RAW_REPLACEMENTS, "COMMUNE": "[EFFACE]"}
+    out = privacy.erase_subjects(df, subjects, replacements=wide, include_null_status=True).collect()
+    assert all(r._changed and r.COMMUNE == "[EFFACE]" and r.STATUT_DIFFUSION == "P" for r in out)
+    default = privacy.erase_subjects(df, subjects).collect()
+    assert sorted((r.NIC, r._changed) for r in default) == [("00001", False), ("00002", True)]
+
+
 def test_erasure_stream_logs_each_request_once_across_restart(spark):
     ws = new_workspace(spark, "test_erasure_stream")
     raw_path, audit, folder, ckpt = f"{ws}/raw", f"{ws}/audit", f"{ws}/requests", f"{ws}/ckpt"
