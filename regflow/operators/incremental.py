@@ -9,6 +9,7 @@ the new files are swapped in only at job commit, after all reads are done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,7 @@ class LoadResult:
 
 def incremental_load(
     spark: SparkSession,
-    src: DataFrame,
+    src: DataFrame | Callable[[str | None], DataFrame],
     path: str,
     partition_col: str,
     full_refresh: bool = False,
@@ -110,18 +111,24 @@ def incremental_load(
     removed, and a rerun with no newer rows writes nothing. When ``src``'s
     columns differ from the table's (``table_schema``), the existing rows are
     first carried over to the new column set.
+
+    ``src`` may be a function of the threshold (None on a first run) that builds
+    the source; it can then add filters on stored columns that the reader pushes
+    down, so a run reads little more than the new months.
     """
-    schema = src.schema
-    current_schema = table_schema or schema
+    build = src if callable(src) else (lambda _threshold: src)
+    current_schema = table_schema or build(None).schema
     threshold = None if full_refresh else max_partition(spark, path, current_schema, partition_col)
+    frame = build(threshold)
+    schema = frame.schema
     if threshold is None:
-        write_table(src, path, [partition_col])
+        write_table(frame, path, [partition_col])
         return LoadResult("full", None, -1)
     mode = "incremental"
     if [f.name for f in current_schema.fields] != [f.name for f in schema.fields]:
         rewrite_with_columns(spark, path, current_schema, schema, partition_col)
         mode = "schema_change"
-    new_rows = newer_than(src, partition_col, threshold)
+    new_rows = newer_than(frame, partition_col, threshold)
     overwrite_partitions(new_rows, path, [partition_col])
     return LoadResult(mode, threshold, -1)
 

@@ -34,6 +34,30 @@ def facts_of(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT) -> DataFra
     return models.establishment_facts(models.stage_establishments(raw_rows), loaded_at)
 
 
+def may_be_newer(threshold: str | None):
+    """A condition on stored raw columns that every row labelled above ``threshold`` meets.
+
+    For four-digit years, text order of 'YYYY-MM' labels is numeric order, so a row
+    of an earlier year cannot be newer; years outside 1000-9999 are kept for the
+    exact label comparison. Being plain comparisons, the terms reach the Parquet
+    reader, which skips row groups of older snapshots.
+    """
+    year = threshold[:4] if threshold else ""
+    if not (year.isdigit() and len(year) == 4 and int(year) >= 1000):
+        return F.lit(True)
+    y = int(year)
+    return (F.col("ANNEE") >= y) | (F.col("ANNEE") < 1000) | (F.col("ANNEE") > 9999)
+
+
+def incremental_source(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT):
+    """The fact source for an incremental run, reading only raw rows that may be newer."""
+    def build(threshold: str | None) -> DataFrame:
+        rows = raw_rows if threshold is None else raw_rows.where(may_be_newer(threshold))
+        return facts_of(rows, loaded_at)
+
+    return build
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, FACT_SCHEMA)
 
@@ -67,7 +91,7 @@ def replay_deliveries(spark: SparkSession, raw_rows: DataFrame, path: str) -> li
     results = []
     for m in months:
         so_far = tagged.where(F.col("_file_month") <= F.lit(m)).drop("_file_month")
-        results.append(incremental_load(spark, facts_of(so_far), path, FACT_PARTITION))
+        results.append(incremental_load(spark, incremental_source(so_far), path, FACT_PARTITION))
     return results
 
 
@@ -76,7 +100,7 @@ def establishment_facts_incremental(spark: SparkSession, data_dir: str) -> DataF
     path = f"{new_workspace(spark, 'fact_incremental')}/fct_etablissements"
     replay_deliveries(spark, raw(spark, data_dir), path)
     # A further run without new deliveries leaves the table as it is.
-    incremental_load(spark, facts_of(raw(spark, data_dir)), path, FACT_PARTITION)
+    incremental_load(spark, incremental_source(raw(spark, data_dir)), path, FACT_PARTITION)
     return read_fact(spark, path)
 
 

@@ -82,6 +82,32 @@ def test_surrogate_key_matches_rule(spark, rows):
     assert got == expected
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-50, 12000), st.integers(1, 12)), min_size=1, max_size=40),
+       st.tuples(st.integers(900, 10100), st.integers(1, 12)))
+def test_newer_prefilter_keeps_every_newer_row(spark, rows, threshold_month):
+    from pyspark.sql import functions as F
+
+    from regflow.plans.facts import may_be_newer
+
+    threshold = f"{threshold_month[0]}-{threshold_month[1]:02d}"
+    df = spark.createDataFrame(rows, "ANNEE long, MOIS long")
+    label = F.concat(F.col("ANNEE").cast("string"), F.lit("-"), F.lpad(F.col("MOIS").cast("string"), 2, "0"))
+    newer = {tuple(r) for r in df.where(label > threshold).collect()}
+    kept = {tuple(r) for r in df.where(may_be_newer(threshold)).collect()}
+    assert newer <= kept
+
+
+def test_newer_prefilter_reaches_the_scan(spark, sf0001):
+    from regflow.plans.facts import incremental_source
+    from regflow.plans.staging import raw
+
+    df = incremental_source(raw(spark, sf0001))("2026-03")
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(ANNEE,2026)" in pushed
+
+
 def _files(path):
     out = {}
     for d in sorted(os.listdir(path)):
