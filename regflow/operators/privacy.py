@@ -82,18 +82,21 @@ def erase_subjects(
     return marked.select(*out, hit.alias("_changed"))
 
 
-def rewrite_touched_partitions(erased: DataFrame, path: str, partition_col: str, columns: Sequence[str]) -> None:
+def rewrite_touched_partitions(
+    erased: DataFrame, path: str, partition_cols: str | Sequence[str], columns: Sequence[str]
+) -> None:
     """Rewrite only the partitions of the table at ``path`` holding rows an erasure changed.
 
-    ``erased`` is the output of ``erase_subjects`` over that table. The touched
-    partitions are one row per partition value, a set bounded by the table's
-    partition count, so broadcasting them is safe.
+    ``erased`` is the output of ``erase_subjects`` over (a partition-pruned part of)
+    that table. The touched partitions are one row per partition, a set bounded by
+    the table's partition count, so broadcasting them is safe.
     """
     from regflow.sources.tables import rewrite_partitions
 
-    touched = erased.where("_changed").select(partition_col).distinct()
-    rewritten = erased.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
-    rewrite_partitions(rewritten, path, [partition_col])
+    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    touched = erased.where("_changed").select(*parts).distinct()
+    rewritten = erased.join(F.broadcast(touched), parts, "left_semi").select(*columns)
+    rewrite_partitions(rewritten, path, parts)
 
 
 def changed_rows_per_subject(

@@ -13,8 +13,8 @@ from regflow.functions.columns import clean_sentinels
 from regflow.operators.incremental import incremental_load, read_partitioned
 from regflow.plans.facts import LOADED_AT, write_full_refresh
 from regflow.plans.staging import raw
-from regflow.register import models
-from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA, RAW_SCHEMA, RAW_TABLE_SCHEMA
+from regflow.register import models, raw_table
+from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA, RAW_SCHEMA
 from regflow.sources.ingest import load_by_name, schema_diff
 from regflow.sources.tables import append_partitions, read_table, table_path
 from regflow.workspace import new_workspace
@@ -38,7 +38,7 @@ def load_delivery(spark: SparkSession, df: DataFrame, file_name: str, raw_path:
         log.info("%s: raw columns absent from the file (loaded as NULL): %s", file_name,
                  loaded.missing_table_columns)
     append_partitions(loaded.rejected, quarantine_path)
-    append_partitions(loaded.accepted.select(*RAW_TABLE_SCHEMA.fieldNames()), raw_path, ["FICHIER"])
+    raw_table.replace_raw_files(loaded.accepted, raw_path)
     return loaded
 
 
@@ -47,7 +47,7 @@ def load_delivery_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "delivery_load")
     raw_path, quarantine_path = f"{ws}/etablissements_bruts", f"{ws}/quarantine"
     load_delivery(spark, delivery(spark, data_dir), DELIVERY_FILE, raw_path, quarantine_path)
-    return read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA)
+    return raw_table.read_raw(spark, raw_path)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

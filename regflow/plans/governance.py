@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from regflow.operators import privacy
 from regflow.operators.joins import broadcast_if_small
-from regflow.operators.incremental import read_partitioned
 from regflow.plans.facts import FACT_ROWS_SQL, facts_of, read_fact, write_full_refresh
 from regflow.plans.staging import STAGING_SELECT_SQL, raw
+from regflow.register import raw_table
 from regflow.register.schemas import (
     AUDIT_LOG_COLUMNS,
     AUDIT_LOG_SCHEMA,
     FACT_PARTITION,
     FACT_SCHEMA,
-    FILE_COLUMN,
-    RAW_TABLE_SCHEMA,
+    RAW_PARTITIONS,
+    RAW_STORED_SCHEMA,
+    SUBJECT_BUCKET,
 )
-from regflow.sources.tables import append_rows, read_table, spread_small_scan, write_table
+from regflow.sources.tables import append_rows, read_table
 from regflow.workspace import new_workspace
 
 ERASURE_NOW = dt.datetime(2026, 9, 15, 10, 0, 0)
@@ -42,12 +43,12 @@ def audit_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Write raw rows as the register's raw table, partitioned by delivery file."""
-    write_table(spread_small_scan(rows.select(*RAW_TABLE_SCHEMA.fieldNames()), FILE_COLUMN), path, [FILE_COLUMN])
+    """Write raw rows as the register's raw table (by delivery file and company bucket)."""
+    raw_table.write_raw(rows, path)
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, RAW_TABLE_SCHEMA)
+    return raw_table.read_raw(spark, path)
 
 
 def max_log_id(log: DataFrame) -> int:
@@ -60,20 +61,23 @@ def erase_raw_table(
     spark: SparkSession, path: str, requests: DataFrame, audit_path: str | None = None,
     log: DataFrame | None = None, now: dt.datetime = ERASURE_NOW, user: str = ERASURE_USER,
 ) -> None:
-    """Erase requested subjects in the raw table at ``path``, rewriting only touched files.
+    """Erase requested subjects in the raw table at ``path``, rewriting only touched partitions.
 
-    When ``audit_path`` is given, the per-request audit rows are computed and
-    appended first, before the table changes.
+    Only the buckets of the requested companies are read (a partition filter) and
+    only the (file, bucket) partitions holding changed rows are rewritten. When
+    ``audit_path`` is given, the per-request audit rows are computed and appended
+    first, before the table changes.
     """
-    table = read_raw_table(spark, path)
+    subjects = privacy.requested_subjects(requests)
+    stored = raw_table.read_raw_stored(spark, path)
+    scope = stored.where(F.col(SUBJECT_BUCKET).isin(raw_table.buckets_of(subjects)))
     if audit_path is not None:
         base = max_log_id(log) if log is not None else 0
-        audit = privacy.audit_erasure(table, requests, base, now, user)
+        audit = privacy.audit_erasure(scope, requests, base, now, user)
         append_rows(audit.select(*AUDIT_LOG_COLUMNS, "demande_id", "message"), audit_path,
                     _audit_with_request_schema())
-    subjects = privacy.requested_subjects(requests)
-    erased = privacy.erase_subjects(table, subjects)
-    privacy.rewrite_touched_partitions(erased, path, FILE_COLUMN, RAW_TABLE_SCHEMA.fieldNames())
+    erased = privacy.erase_subjects(scope, subjects)
+    privacy.rewrite_touched_partitions(erased, path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames())
 
 
 def _audit_with_request_schema():

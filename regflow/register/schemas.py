@@ -47,6 +47,13 @@ RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_COLUMNS])
 RAW_TABLE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(FILE_COLUMN, S, True)])
 RAW_NAMES = [n for n, _ in RAW_COLUMNS]
 
+# The stored raw table is partitioned by delivery file and by a hash bucket of the
+# company id, so that erasing a company reads and rewrites only its buckets.
+SUBJECT_BUCKET = "siren_bucket"
+SUBJECT_BUCKETS = 16
+RAW_STORED_SCHEMA = T.StructType(RAW_TABLE_SCHEMA.fields + [T.StructField(SUBJECT_BUCKET, T.IntegerType(), True)])
+RAW_PARTITIONS = [FILE_COLUMN, SUBJECT_BUCKET]
+
 # Staging columns in relation order.
 STAGING_COLUMNS = [
     "siren", "nic", "siret",

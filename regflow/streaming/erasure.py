@@ -21,8 +21,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regflow.operators import privacy
-from regflow.operators.incremental import read_partitioned
-from regflow.register.schemas import AUDIT_LOG_COLUMNS, AUDIT_LOG_SCHEMA, FILE_COLUMN, RAW_TABLE_SCHEMA, REQUEST_SCHEMA
+from regflow.register import raw_table
+from regflow.register.schemas import (
+    AUDIT_LOG_COLUMNS,
+    AUDIT_LOG_SCHEMA,
+    RAW_PARTITIONS,
+    RAW_STORED_SCHEMA,
+    REQUEST_SCHEMA,
+    SUBJECT_BUCKET,
+)
 from regflow.sources.tables import overwrite_partitions, table_exists
 
 STREAM_AUDIT_SCHEMA = T.StructType(
@@ -48,18 +55,21 @@ def handle_requests(
     prior_log: DataFrame, user: str,
 ) -> None:
     """Audit, then erase, one batch of requests."""
+    subjects = privacy.requested_subjects(requests)
+    # Only the requested companies' buckets are read (a partition filter).
+    buckets = raw_table.buckets_of(subjects)
     logged = read_stream_audit(spark, audit_path)
     if logged.where(F.col("batch_id") == batch_id).isEmpty():
         base_row = (
             prior_log.select("log_id").unionByName(logged.select("log_id")).agg(F.max("log_id").alias("m")).first()
         )
         base = int(base_row["m"]) if base_row and base_row["m"] is not None else 0
-        table = read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA)
-        audit = privacy.audit_erasure(table, requests, base, _now(), user)
+        scope = raw_table.read_raw_stored(spark, raw_path).where(F.col(SUBJECT_BUCKET).isin(buckets))
+        audit = privacy.audit_erasure(scope, requests, base, _now(), user)
         overwrite_partitions(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), audit_path, ["batch_id"])
-    table = read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA)
-    erased = privacy.erase_subjects(table, privacy.requested_subjects(requests))
-    privacy.rewrite_touched_partitions(erased, raw_path, FILE_COLUMN, RAW_TABLE_SCHEMA.fieldNames())
+    scope = raw_table.read_raw_stored(spark, raw_path).where(F.col(SUBJECT_BUCKET).isin(buckets))
+    erased = privacy.erase_subjects(scope, subjects)
+    privacy.rewrite_touched_partitions(erased, raw_path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames())
 
 
 def erase_request_stream(

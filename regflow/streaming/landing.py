@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from regflow.register.schemas import FILE_COLUMN, RAW_SCHEMA, RAW_TABLE_SCHEMA
+from regflow.register import raw_table
+from regflow.register.schemas import RAW_SCHEMA
 from regflow.sources.ingest import load_files_skip_errors
 from regflow.sources.tables import overwrite_partitions
 
@@ -48,7 +49,7 @@ def load_files(spark: SparkSession, paths: list[str], raw_path: str, quarantine_
     """Load the given delivery files into the raw table by name (one micro-batch)."""
     loaded = load_files_skip_errors(spark, paths, RAW_SCHEMA)
     if loaded.accepted is not None:
-        overwrite_partitions(loaded.accepted.select(*RAW_TABLE_SCHEMA.fieldNames()), raw_path, [FILE_COLUMN])
+        raw_table.replace_raw_files(loaded.accepted, raw_path)
         overwrite_partitions(loaded.rejected, quarantine_path, ["fichier"])
     if loaded.unreadable:
         # One row per unreadable file of this batch: a list bounded by the batch size.

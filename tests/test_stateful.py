@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regflow.operators import privacy
 from regflow.operators.incremental import read_partitioned
 from regflow.plans import facts, governance
+from regflow.register import raw_table
 from regflow.register.schemas import FACT_SCHEMA, RAW_NAMES, RAW_TABLE_SCHEMA
 from regflow.streaming import erasure, landing
 from regflow.workspace import new_workspace
@@ -24,6 +25,10 @@ def _raw_row(siren, nic, year, month, status="O", **extra):
     return row
 
 
+def _frame(spark, rows):
+    return spark.createDataFrame([tuple(r[n] for n in RAW_TABLE_SCHEMA.fieldNames()) for r in rows], RAW_TABLE_SCHEMA)
+
+
 def _write_file(path, rows, schema=None):
     table = pa.Table.from_pylist(rows, schema=schema)
     pq.write_table(table, path)
@@ -51,7 +56,7 @@ def test_landing_stream_loads_each_file_once(spark):
 
     def run():
         landing.run_until_idle(landing.ingest_new_files(spark, folder, raw_path, quarantine, skipped, ckpt))
-        return read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA)
+        return raw_table.read_raw(spark, raw_path)
 
     got = run()
     assert sorted((r.SIREN, r.ANNEE, r.MOIS, r.FICHIER) for r in got.collect()) == [
@@ -87,8 +92,7 @@ def test_erasure_is_idempotent_and_second_request_is_partial(spark):
     rows = [_raw_row("000000007", "00001", 2025, m, status=s, FICHIER=f"etab_2025{m:02d}_lot000.parquet")
             for m, s in ((9, "O"), (10, "O"), (11, "P"), (12, None))]
     rows.append(_raw_row("000000008", "00001", 2025, 9, FICHIER="etab_202509_lot000.parquet"))
-    spark.createDataFrame([tuple(r[n] for n in RAW_TABLE_SCHEMA.fieldNames()) for r in rows], RAW_TABLE_SCHEMA) \
-        .write.partitionBy("FICHIER").parquet(path)
+    raw_table.write_raw(_frame(spark, rows), path)
     req = _requests(spark, [(1, "000000007", dt.datetime(2026, 1, 1))])
     log = spark.createDataFrame([], "log_id long")
     governance.erase_raw_table(spark, path, req, audit, log)
@@ -105,6 +109,33 @@ def test_erasure_is_idempotent_and_second_request_is_partial(spark):
     assert other.DENOMINATION_UNITE_LEGALE == "NAME 000000008"
 
 
+def test_erasure_rewrites_only_the_requested_buckets(spark):
+    ws = new_workspace(spark, "test_erase_buckets")
+    path = f"{ws}/raw"
+    sirens = [f"{i:09d}" for i in range(100, 140)]
+    rows = [_raw_row(s, "00001", 2025, 9, FICHIER="etab_202509_lot000.parquet") for s in sirens]
+    raw_table.write_raw(_frame(spark, rows), path)
+
+    def listing():
+        out = {}
+        for dirpath, _, files in os.walk(path):
+            parquet = sorted(f for f in files if f.endswith(".parquet"))
+            if parquet:
+                out[os.path.relpath(dirpath, path)] = parquet
+        return out
+
+    before = listing()
+    target = sirens[0]
+    governance.erase_raw_table(spark, path, _requests(spark, [(1, target, dt.datetime(2026, 1, 1))]))
+    after = listing()
+    bucket = raw_table.buckets_of(spark.createDataFrame([(target,)], "_subject string"))[0]
+    changed = {d for d in before if before[d] != after.get(d)}
+    assert changed == {f"FICHIER=etab_202509_lot000.parquet/siren_bucket={bucket}"}
+    assert len(before) > 1
+    erased = raw_table.read_raw(spark, path).where(F.col("STATUT_DIFFUSION") == "P").collect()
+    assert [r.SIREN for r in erased] == [target]
+
+
 def test_erasure_options_null_status_and_wider_replacements(spark):
     rows = [_raw_row("000000009", "00001", 2025, 9, status=None, COMMUNE="TOWN", FICHIER="f"),
             _raw_row("000000009", "00002", 2025, 9, status="O", COMMUNE="TOWN", FICHIER="f")]
@@ -121,8 +152,7 @@ def test_erasure_stream_logs_each_request_once_across_restart(spark):
     ws = new_workspace(spark, "test_erasure_stream")
     raw_path, audit, folder, ckpt = f"{ws}/raw", f"{ws}/audit", f"{ws}/requests", f"{ws}/ckpt"
     rows = [_raw_row(s, "00001", 2025, 9, FICHIER="etab_202509_lot000.parquet") for s in ("000000010", "000000011")]
-    spark.createDataFrame([tuple(r[n] for n in RAW_TABLE_SCHEMA.fieldNames()) for r in rows], RAW_TABLE_SCHEMA) \
-        .write.partitionBy("FICHIER").parquet(raw_path)
+    raw_table.write_raw(_frame(spark, rows), raw_path)
     os.makedirs(folder)
     req_schema = pa.schema([("demande_id", pa.int64()), ("siren", pa.string()), ("motif", pa.string()),
                             ("demandeur", pa.string()), ("recue_le", pa.timestamp("us"))])
@@ -149,7 +179,7 @@ def test_erasure_stream_logs_each_request_once_across_restart(spark):
     final = run()
     assert [(r.demande_id, r.log_id, r.nb_lignes_modifiees) for r in final] == [
         (1, 42, 1), (2, 43, 0), (3, 44, 0), (4, 45, 1)]
-    erased = read_partitioned(spark, raw_path, RAW_TABLE_SCHEMA).collect()
+    erased = raw_table.read_raw(spark, raw_path).collect()
     assert all(r.STATUT_DIFFUSION == "P" and r.CODE_POSTAL == "[EFFACE]" for r in erased)
 
 
