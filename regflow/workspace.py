@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Private folders made for local sessions that have no checkpoint setting.
+_LOCAL_ROOTS: dict[int, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -25,17 +27,16 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering one on a local master if unset."""
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            return current
+            return current.rstrip("/")
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="regflow-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        root = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="regflow-ckpt-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
