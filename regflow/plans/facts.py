@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.operators.incremental import incremental_load, read_partitioned, reprocess_from
@@ -95,6 +95,29 @@ def replay_deliveries(spark: SparkSession, raw_rows: DataFrame, path: str) -> li
     return results
 
 
+def incremental_outcome(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """The fact rows a run-by-run incremental load over the deliveries ends up holding,
+    computed in one pass instead of one job per delivery month.
+
+    A run adds the rows of its own deliveries whose label is above the greatest label
+    loaded so far, which is the greatest label staged from earlier delivery months
+    (NULL before any row, when everything loads). So a row is kept exactly when its
+    label exceeds that running maximum. The running maxima form one row per delivery
+    month, a table bounded by the length of the history, and are broadcast back.
+    """
+    tagged = raw_rows.withColumn("_file_month", file_month())
+    rows = models.add_fact_columns(
+        models.stage_establishments(tagged, keep=["_file_month"]), loaded_at
+    )
+    per_month = rows.groupBy("raw__file_month").agg(F.max(FACT_PARTITION).alias("_month_max"))
+    earlier = Window.orderBy("raw__file_month").rowsBetween(Window.unboundedPreceding, -1)
+    running = per_month.select("raw__file_month", F.max("_month_max").over(earlier).alias("_loaded_max"))
+    kept = rows.join(F.broadcast(running), "raw__file_month", "inner").where(
+        F.col("_loaded_max").isNull() | (F.col(FACT_PARTITION) > F.col("_loaded_max"))
+    )
+    return kept.select(*FACT_COLUMNS)
+
+
 def establishment_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as maintained run by run while monthly deliveries arrive."""
     path = f"{new_workspace(spark, 'fact_incremental')}/fct_etablissements"
@@ -113,12 +136,13 @@ def reprocess_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month partition, fact rows and keys the incremental load misses against a full refresh."""
-    ws = new_workspace(spark, "fact_gap")
-    full_path, incr_path = f"{ws}/full", f"{ws}/incremental"
-    write_full_refresh(spark, raw(spark, data_dir), full_path)
-    replay_deliveries(spark, raw(spark, data_dir), incr_path)
-    full, incr = read_fact(spark, full_path), read_fact(spark, incr_path)
+    """Per month partition, fact rows and keys the incremental load misses against a full refresh.
+
+    The incremental side is what run-by-run loading keeps, computed in one pass
+    (``incremental_outcome``); the full side is the full-refresh fact.
+    """
+    full = facts_of(raw(spark, data_dir))
+    incr = incremental_outcome(raw(spark, data_dir))
     full_n = full.groupBy(FACT_PARTITION).agg(F.count(F.lit(1)).alias("full_rows"))
     incr_n = incr.groupBy(FACT_PARTITION).agg(F.count(F.lit(1)).alias("incremental_rows"))
     missing = (

@@ -20,6 +20,14 @@ def test_incremental_matches_sql(spark, sf0001):
     assert_matches_sql(df, facts.INCREMENTAL_FACT_SQL, sf0001)
 
 
+def test_one_pass_outcome_equals_run_by_run_load(spark, sf0001, odd_dir):
+    for folder in (sf0001, odd_dir):
+        loop = facts.establishment_facts_incremental(spark, folder).collect()
+        once = facts.incremental_outcome(facts.raw(spark, folder)).collect()
+        assert sorted(map(tuple, loop), key=str) == sorted(map(tuple, once), key=str)
+        assert len(once) > 0
+
+
 def test_reprocess_matches_sql(spark, sf0001):
     assert_matches_sql(facts.reprocess_from_month(spark, sf0001), facts.REPROCESS_FROM_MONTH_SQL, sf0001)
 
