@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 
 DELIVERY_TABLE = "depot_etablissements_v2"
 DELIVERY_FILE = "depot_etablissements_v2.parquet"
+JOBS = (
+    "load_delivery_by_name", "quarantine_bad_rows", "delivery_schema_diff", "fact_schema_change_load",
+    "quarantine_summary",
+)
 
 
 def delivery(spark: SparkSession, data_dir: str) -> DataFrame:

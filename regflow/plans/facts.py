@@ -23,6 +23,10 @@ from regflow.workspace import new_workspace
 # Load time of the nightly build the fact jobs stand for (06:00 UTC).
 LOADED_AT = dt.datetime(2026, 9, 15, 6, 0, 0)
 REPROCESS_FROM = "2026-06"
+JOBS = (
+    "establishment_facts_full_refresh", "establishment_facts_incremental", "reprocess_from_month",
+    "incremental_gap_report", "fact_partition_counts", "fact_key_duplicates",
+)
 
 
 def file_month(c: str = "FICHIER"):

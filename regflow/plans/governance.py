@@ -32,6 +32,11 @@ from regflow.workspace import new_workspace
 
 ERASURE_NOW = dt.datetime(2026, 9, 15, 10, 0, 0)
 ERASURE_USER = "svc_erasure"
+JOBS = (
+    "erase_subjects", "audit_erasure", "subject_access", "verify_erasure", "erase_in_fact",
+    "erasure_propagation_check", "audit_trail", "audit_monthly_summary", "requests_already_handled",
+    "fact_erasure_backlog",
+)
 
 
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ from regflow.sources.tables import write_table
 from regflow.workspace import new_workspace
 
 MART_AS_OF = dt.date(2026, 9, 15)
+JOBS = (
+    "establishments_by_commune", "establishments_by_commune_epoch_age", "commune_monthly_change",
+    "active_by_industry", "approx_distinct_sites_by_commune", "mart_reconciliation",
+)
 
 
 def build_commune_mart(spark: SparkSession, data_dir: str, as_of: dt.date = MART_AS_OF) -> DataFrame:

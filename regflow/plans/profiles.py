@@ -24,6 +24,12 @@ from regflow.register.schemas import STAGING_COLUMNS
 
 COHORT_COLUMNS = ["etat_etablissement", "commune", "code_postal", "est_siege", "statut_diffusion", "est_employeur"]
 MONTH = ["annee_snapshot", "mois_snapshot"]
+JOBS = (
+    "null_profile", "null_profile_by_month", "null_cohorts", "null_causes_postcode", "staging_rejects_by_cause",
+    "monthly_status_counts", "company_site_counts", "head_office_anomalies", "site_state_transitions",
+    "municipality_spellings", "creation_date_coverage", "delivery_file_summary", "staging_duplicate_keys",
+    "missing_postcode_by_month", "opted_out_exposure",
+)
 
 
 def _flag(cond) -> F.Column:

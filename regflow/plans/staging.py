@@ -13,6 +13,7 @@ from regflow.register import models
 from regflow.sources.tables import read_table
 
 RAW_TABLE = "etablissements_bruts"
+JOBS = ("stage_establishments", "active_establishments", "mask_opted_out")
 
 
 def raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
