@@ -28,7 +28,7 @@ from regflow.functions.columns import (
     timestamp_ntz,
     timestamp_utc,
 )
-from regflow.functions.predicates import all_equal, flag_equals
+from regflow.functions.predicates import all_equal, flag_equals, id_length_is, in_range, not_sentinel
 from regflow.operators.metrics import avg_age_years, count_where, representative_value
 from regflow.register.schemas import ACTIVE_COLUMNS, FACT_COLUMNS, PRIVACY_TAGS, STAGING_COLUMNS
 
@@ -49,10 +49,9 @@ def staging_filter() -> Column:
     """
     return (
         F.col("ANNEE").isNotNull()
-        & (F.col("ANNEE") != SENTINEL_YEAR)
-        & (F.col("MOIS") >= 1)
-        & (F.col("MOIS") <= 12)
-        & (F.length("SIRET") == 14)
+        & not_sentinel("ANNEE", SENTINEL_YEAR)
+        & in_range("MOIS", 1, 12)
+        & id_length_is("SIRET", 14)
     )
 
 
