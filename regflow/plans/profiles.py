@@ -28,7 +28,7 @@ JOBS = (
     "null_profile", "null_profile_by_month", "null_cohorts", "null_causes_postcode", "staging_rejects_by_cause",
     "monthly_status_counts", "company_site_counts", "head_office_anomalies", "site_state_transitions",
     "municipality_spellings", "creation_date_coverage", "delivery_file_summary", "staging_duplicate_keys",
-    "missing_postcode_by_month", "opted_out_exposure",
+    "missing_postcode_by_month", "opted_out_exposure", "late_delivery_breakdown",
 )
 
 
@@ -229,6 +229,30 @@ def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_delivery_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file, its staged rows older than the file's month, split into corrections
+    of a site-month an earlier file already delivered and first copies of a site-month.
+
+    The incremental load skips both kinds; corrections change history, first copies add
+    to it. The first delivery of each site-month comes from a window partitioned by the
+    site-month key, whose rows are the few copies of one site in one month.
+    """
+    keys = ["SIREN", "NIC", "ANNEE", "MOIS"]
+    month = file_month()
+    staged_rows = raw(spark, data_dir).where(models.staging_filter()).select(
+        *keys, "FICHIER",
+        ((F.col("ANNEE") * 100 + F.col("MOIS")) < month.try_cast("long")).alias("_late"),
+    )
+    first = F.min("FICHIER").over(Window.partitionBy(*keys))
+    flagged = staged_rows.withColumn("_first", first)
+    late = F.coalesce(F.col("_late"), F.lit(False))
+    return flagged.groupBy(F.col("FICHIER").alias("fichier")).agg(
+        F.count(F.when(late, 1)).alias("late_rows"),
+        F.count(F.when(late & (F.col("FICHIER") > F.col("_first")), 1)).alias("late_corrections"),
+        F.count(F.when(late & (F.col("FICHIER") == F.col("_first")), 1)).alias("late_first_copies"),
+    )
+
+
 def missing_postcode_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw year and month, the share of rows whose postcode is NULL or exactly '[ND]'."""
     pc = F.col("CODE_POSTAL")
@@ -368,6 +392,17 @@ SELECT k1 AS siren, k2 AS nic, CAST(k3 AS INTEGER) AS annee_snapshot, CAST(k4 AS
   count(DISTINCT FICHIER) AS files
 FROM s GROUP BY k1, k2, k3, k4 HAVING count(*) > 1"""
 
+LATE_DELIVERY_BREAKDOWN_SQL = f"""
+WITH s AS (
+  SELECT SIREN, NIC, ANNEE, MOIS, FICHIER,
+         coalesce(ANNEE * 100 + MOIS < TRY_CAST(regexp_extract(FICHIER, 'etab_(.{{6}})', 1) AS BIGINT), false) AS late,
+         min(FICHIER) OVER (PARTITION BY SIREN, NIC, ANNEE, MOIS) AS first_file
+  FROM etablissements_bruts WHERE {STAGING_FILTER_SQL})
+SELECT FICHIER AS fichier, count(*) FILTER (WHERE late) AS late_rows,
+       count(*) FILTER (WHERE late AND FICHIER > first_file) AS late_corrections,
+       count(*) FILTER (WHERE late AND FICHIER = first_file) AS late_first_copies
+FROM s GROUP BY FICHIER"""
+
 MISSING_POSTCODE_BY_MONTH_SQL = """
 SELECT ANNEE, MOIS, count(*) AS total_rows,
   count(*) FILTER (WHERE CODE_POSTAL IS NULL OR CODE_POSTAL = '[ND]') AS missing_rows,

@@ -19,6 +19,7 @@ CASES = [
     ("staging_duplicate_keys", "STAGING_DUPLICATE_KEYS_SQL"),
     ("missing_postcode_by_month", "MISSING_POSTCODE_BY_MONTH_SQL"),
     ("opted_out_exposure", "OPTED_OUT_EXPOSURE_SQL"),
+    ("late_delivery_breakdown", "LATE_DELIVERY_BREAKDOWN_SQL"),
 ]
 
 
