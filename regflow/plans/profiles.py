@@ -28,7 +28,7 @@ JOBS = (
     "null_profile", "null_profile_by_month", "null_cohorts", "null_causes_postcode", "staging_rejects_by_cause",
     "monthly_status_counts", "company_site_counts", "head_office_anomalies", "site_state_transitions",
     "municipality_spellings", "creation_date_coverage", "delivery_file_summary", "staging_duplicate_keys",
-    "missing_postcode_by_month", "opted_out_exposure", "late_delivery_breakdown",
+    "missing_postcode_by_month", "opted_out_exposure", "late_delivery_breakdown", "resent_file_overlap",
 )
 
 
@@ -253,6 +253,37 @@ def late_delivery_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RESENT_MARK = "_renvoi"
+
+
+def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-sent delivery file (its name carries '_renvoi' before the extension): rows,
+    rows identical in every raw column to some row of the original file (NULL equal to
+    NULL), and the other rows, which are new or changed.
+
+    The original is the same name without the mark. Re-sent rows are matched with a
+    left-semi join on all 27 columns plus the original's name; only rows of the
+    originals of re-sent files take part on the other side.
+    """
+    r = raw(spark, data_dir)
+    cols = [c for c in r.columns if c != "FICHIER"]
+    resent = r.where(F.col("FICHIER").contains(RESENT_MARK)).withColumn(
+        "_original", F.regexp_replace("FICHIER", RESENT_MARK, "")
+    )
+    originals = resent.select("_original").distinct()
+    base = r.join(broadcast_if_small(originals), r["FICHIER"] == originals["_original"], "left_semi")
+    base = base.select(*cols, F.col("FICHIER").alias("_original")).distinct()
+    cond = [resent["_original"] == base["_original"]] + [resent[c].eqNullSafe(base[c]) for c in cols]
+    repeated = resent.join(base, cond, "left_semi").groupBy("FICHIER").agg(F.count(F.lit(1)).alias("_rep"))
+    totals = resent.groupBy("FICHIER", "_original").agg(F.count(F.lit(1)).alias("rows"))
+    out = totals.join(repeated, "FICHIER", "left")
+    rep = F.coalesce(F.col("_rep"), F.lit(0)).cast("long")
+    return out.select(
+        F.col("FICHIER").alias("fichier"), F.col("_original").alias("original"), "rows",
+        rep.alias("repeated_rows"), (F.col("rows") - rep).alias("other_rows"),
+    )
+
+
 def missing_postcode_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw year and month, the share of rows whose postcode is NULL or exactly '[ND]'."""
     pc = F.col("CODE_POSTAL")
@@ -403,6 +434,24 @@ SELECT FICHIER AS fichier, count(*) FILTER (WHERE late) AS late_rows,
        count(*) FILTER (WHERE late AND FICHIER = first_file) AS late_first_copies
 FROM s GROUP BY FICHIER"""
 
+_RAW_27 = [c for c in (
+    "SIREN NIC SIRET STATUT_DIFFUSION DATE_CREATION_ETAB TRANCHE_EFFECTIF ACTIVITE_PRINCIPALE_ETAB "
+    "ETABLISSEMENT_SIEGE CODE_POSTAL COMMUNE CODE_COMMUNE DEPARTEMENT CODE_DEPARTEMENT REGION CODE_REGION "
+    "ETAT_ADMIN_ETAB DATE_FERMETURE_ETAB DENOMINATION_UNITE_LEGALE CATEGORIE_ENTREPRISE ETAT_ADMIN_UL "
+    "CARACTERE_EMPLOYEUR ACTIVITE_PRINCIPALE_UL CATEGORIE_JURIDIQUE DATE_CREATION_UL ANNEE MOIS "
+    "DATE_CREATION_ETAB_PARSED"
+).split()]
+
+RESENT_FILE_OVERLAP_SQL = f"""
+WITH r AS (SELECT *, replace(FICHIER, '_renvoi', '') AS original FROM etablissements_bruts
+           WHERE contains(FICHIER, '_renvoi'))
+SELECT r.FICHIER AS fichier, any_value(r.original) AS original, count(*) AS rows,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM etablissements_bruts b WHERE b.FICHIER = r.original
+    AND {' AND '.join(f'b.{c} IS NOT DISTINCT FROM r.{c}' for c in _RAW_27)})) AS repeated_rows,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM etablissements_bruts b WHERE b.FICHIER = r.original
+    AND {' AND '.join(f'b.{c} IS NOT DISTINCT FROM r.{c}' for c in _RAW_27)})) AS other_rows
+FROM r GROUP BY r.FICHIER"""
+
 MISSING_POSTCODE_BY_MONTH_SQL = """
 SELECT ANNEE, MOIS, count(*) AS total_rows,
   count(*) FILTER (WHERE CODE_POSTAL IS NULL OR CODE_POSTAL = '[ND]') AS missing_rows,

@@ -20,6 +20,7 @@ CASES = [
     ("missing_postcode_by_month", "MISSING_POSTCODE_BY_MONTH_SQL"),
     ("opted_out_exposure", "OPTED_OUT_EXPOSURE_SQL"),
     ("late_delivery_breakdown", "LATE_DELIVERY_BREAKDOWN_SQL"),
+    ("resent_file_overlap", "RESENT_FILE_OVERLAP_SQL"),
 ]
 
 
