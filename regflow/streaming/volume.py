@@ -2,10 +2,11 @@
 
 Each micro-batch computes the measures of its own deliveries (one small
 aggregation per file, partial counts combined map-side) and stores them per
-delivery; running totals are then formed over the per-delivery table, which
-has one row per delivery file. Both tables are keyed by file name and written
-with partition overwrite, so a retried or restarted batch emits the same rows
-again rather than new ones.
+delivery; running totals are then formed over the per-delivery table, in file
+name order, which is the order deliveries arrive in (names carry the delivery
+month and batch). The per-delivery table has one row per delivery file. Both
+tables are keyed by file name and written with partition overwrite, so a
+retried or restarted batch emits the same rows again rather than new ones.
 """
 
 from __future__ import annotations
