@@ -78,6 +78,28 @@ def test_landing_stream_loads_each_file_once(spark):
     assert again.where(F.col("FICHIER") == "etab_202511_lot000.parquet").count() == 1
 
 
+def test_nightly_build_runs_every_step_and_reruns_cleanly(spark):
+    from regflow.plans.nightly import nightly_build
+
+    ws = new_workspace(spark, "test_nightly")
+    folder, warehouse = f"{ws}/landing", f"{ws}/warehouse"
+    os.makedirs(folder)
+    rows = [_raw_row(f"{i:09d}", "00001", 2025, 9, COMMUNE="TOWN") for i in range(1, 4)]
+    _write_file(f"{folder}/etab_202509_lot000.parquet", rows, RAW_ARROW)
+    first = {r.step: r for r in nightly_build(spark, folder, warehouse).collect()}
+    assert first["ingest"].rows == 3 and first["fact"].rows == 3 and first["checks"].rows == 30
+    assert first["volume"].rows == 1 and first["mart"].rows == 1
+    assert first["fact"].detail == "full load"
+    # A new delivery: the fact grows by its new month only.
+    _write_file(f"{folder}/etab_202510_lot000.parquet",
+                [_raw_row(f"{i:09d}", "00001", 2025, 10) for i in range(1, 3)]
+                + [_raw_row("000000009", "00001", 2025, 9)], RAW_ARROW)
+    second = {r.step: r for r in nightly_build(spark, folder, warehouse).collect()}
+    assert second["ingest"].rows == 6
+    assert second["fact"].rows == 5 and second["fact"].detail == "incremental load"
+    assert second["checks"].rows == 60 and second["volume"].rows == 2
+
+
 def _requests(spark, rows):
     """Erasure requests made up for the test: (id, siren, received)."""
     return spark.createDataFrame(
