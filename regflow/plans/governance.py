@@ -75,7 +75,7 @@ def erase_raw_table(
     """
     subjects = privacy.requested_subjects(requests)
     stored = raw_table.read_raw_stored(spark, path)
-    scope = stored.where(F.col(SUBJECT_BUCKET).isin(raw_table.buckets_of(subjects)))
+    scope = stored.where(F.col(SUBJECT_BUCKET).isin(raw_table.buckets_of(subjects, path=path)))
     if audit_path is not None:
         base = max_log_id(log) if log is not None else 0
         audit = privacy.audit_erasure(scope, requests, base, now, user)

@@ -11,6 +11,8 @@ since a company has rows in every monthly delivery.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +28,81 @@ from regflow.register.schemas import (
 from regflow.sources.tables import append_partitions, overwrite_partitions, spread_small_scan, write_table
 
 
+LAYOUT_FILE = "_layout.json"
+
+
 def subject_bucket(c: Column | str = "SIREN", buckets: int = SUBJECT_BUCKETS) -> Column:
     """The bucket of a company id; equal ids always share a bucket."""
     col = F.col(c) if isinstance(c, str) else c
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return rows.select(*RAW_TABLE_SCHEMA.fieldNames(), subject_bucket().alias(SUBJECT_BUCKET))
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def bucket_count(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a raw table was created with (stored beside its data), if any.
+
+    The layout file's name starts with '_', so table readers skip it.
+    """
+    fs, root = _fs_path(spark, path)
+    layout = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, LAYOUT_FILE)
+    if not fs.exists(layout):
+        return None
+    stream = fs.open(layout)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return int(json.loads(text)["subject_buckets"])
+
 
+def _record_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    fs, root = _fs_path(spark, path)
+    out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, LAYOUT_FILE), True)
+    try:
+        out.write(bytearray(json.dumps({"subject_buckets": buckets}).encode()))
+    finally:
+        out.close()
 
-def write_raw(rows: DataFrame, path: str) -> None:
-    """Replace the whole raw table with ``rows`` (a small input is first spread by file)."""
-    write_table(_stored(spread_small_scan(rows, FILE_COLUMN)), path, RAW_PARTITIONS)
+
+def _stored(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.select(*RAW_TABLE_SCHEMA.fieldNames(), subject_bucket(buckets=buckets).alias(SUBJECT_BUCKET))
+
+
+def write_raw(rows: DataFrame, path: str, buckets: int = SUBJECT_BUCKETS) -> None:
+    """Replace the whole raw table with ``rows`` (a small input is first spread by file).
+
+    ``buckets`` is fixed for the table from here on: later loads and erasures read it back.
+    """
+    spark = rows.sparkSession
+    write_table(_stored(spread_small_scan(rows, FILE_COLUMN), buckets), path, RAW_PARTITIONS)
+    _record_layout(spark, path, buckets)
+
+
+def _table_buckets(spark: SparkSession, path: str) -> int:
+    """The table's bucket count; a table created by a load gets the default and records it."""
+    count = bucket_count(spark, path)
+    if count is None:
+        count = SUBJECT_BUCKETS
+        fs, root = _fs_path(spark, path)
+        fs.mkdirs(root)
+        _record_layout(spark, path, count)
+    return count
 
 
 def replace_raw_files(rows: DataFrame, path: str) -> None:
     """Load delivery files: replace the partitions of the files present in ``rows``."""
-    overwrite_partitions(_stored(rows), path, RAW_PARTITIONS)
+    buckets = _table_buckets(rows.sparkSession, path)
+    overwrite_partitions(_stored(rows, buckets), path, RAW_PARTITIONS)
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    append_partitions(_stored(rows), path, RAW_PARTITIONS)
+    buckets = _table_buckets(rows.sparkSession, path)
+    append_partitions(_stored(rows, buckets), path, RAW_PARTITIONS)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +115,11 @@ def read_raw_stored(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, RAW_STORED_SCHEMA)
 
 
-def buckets_of(subjects: DataFrame, column: str = "_subject") -> list[int]:
-    """Buckets holding the given companies: at most ``SUBJECT_BUCKETS`` values."""
-    return sorted(r[0] for r in subjects.select(subject_bucket(column).alias("b")).distinct().collect())
+def buckets_of(subjects: DataFrame, column: str = "_subject", path: str | None = None) -> list[int]:
+    """Buckets holding the given companies, for the table at ``path`` (its own bucket count).
+
+    At most the table's bucket count of values, so collecting them is bounded.
+    """
+    count = (bucket_count(subjects.sparkSession, path) if path else None) or SUBJECT_BUCKETS
+    expr = subject_bucket(column, count).alias("b")
+    return sorted(r[0] for r in subjects.select(expr).distinct().collect())

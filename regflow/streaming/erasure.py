@@ -57,7 +57,7 @@ def handle_requests(
     """Audit, then erase, one batch of requests."""
     subjects = privacy.requested_subjects(requests)
     # Only the requested companies' buckets are read (a partition filter).
-    buckets = raw_table.buckets_of(subjects)
+    buckets = raw_table.buckets_of(subjects, path=raw_path)
     logged = read_stream_audit(spark, audit_path)
     if logged.where(F.col("batch_id") == batch_id).isEmpty():
         base_row = (

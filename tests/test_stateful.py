@@ -150,7 +150,7 @@ def test_erasure_rewrites_only_the_requested_buckets(spark):
     target = sirens[0]
     governance.erase_raw_table(spark, path, _requests(spark, [(1, target, dt.datetime(2026, 1, 1))]))
     after = listing()
-    bucket = raw_table.buckets_of(spark.createDataFrame([(target,)], "_subject string"))[0]
+    bucket = raw_table.buckets_of(spark.createDataFrame([(target,)], "_subject string"), path=path)[0]
     changed = {d for d in before if before[d] != after.get(d)}
     assert changed == {f"FICHIER=etab_202509_lot000.parquet/siren_bucket={bucket}"}
     assert len(before) > 1
@@ -158,6 +158,22 @@ def test_erasure_rewrites_only_the_requested_buckets(spark):
     assert [r.SIREN for r in erased] == [target]
 
 
+def test_raw_table_keeps_its_own_bucket_count(spark):
+    ws = new_workspace(spark, "test_bucket_count")
+    path = f"{ws}/raw"
+    sirens = [f"{i:09d}" for i in range(200, 230)]
+    raw_table.write_raw(_frame(spark, [_raw_row(s, "00001", 2025, 9, FICHIER="f1") for s in sirens]), path, buckets=4)
+    assert raw_table.bucket_count(spark, path) == 4
+    # A later load and an erasure use the table's count, not the default.
+    raw_table.replace_raw_files(_frame(spark, [_raw_row("000000231", "00001", 2025, 10, FICHIER="f2")]), path)
+    stored = raw_table.read_raw_stored(spark, path)
+    assert {r.siren_bucket for r in stored.select("siren_bucket").distinct().collect()} <= {0, 1, 2, 3}
+    governance.erase_raw_table(spark, path, _requests(spark, [(1, sirens[3], dt.datetime(2026, 1, 1))]))
+    erased = raw_table.read_raw(spark, path).where(F.col("STATUT_DIFFUSION") == "P").collect()
+    assert [r.SIREN for r in erased] == [sirens[3]]
+    assert raw_table.read_raw(spark, path).count() == 31
+
+
 def test_erasure_options_null_status_and_wider_replacements(spark):
     rows = [_raw_row("000000009", "00001", 2025, 9, status=None, COMMUNE="TOWN", FICHIER="f"),
             _raw_row("000000009", "00002", 2025, 9, status="O", COMMUNE="TOWN", FICHIER="f")]
