@@ -29,10 +29,11 @@ def with_row_number(
 
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # No explicit partition count: adaptive execution may coalesce the range partitions,
+    # and it only merges neighbours, so the partition order stays the global order.
     ordered = (
-        df.repartitionByRange(n, *cols)
+        df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
