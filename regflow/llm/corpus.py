@@ -36,7 +36,7 @@ def open_for_writing(folder: str, suffix: str):
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return system.open_output_stream(f"{path}/{name}"), f"{folder}/{name}"
+    return system.open_output_stream(f"{path}/{name}", compression=None), f"{folder}/{name}"
 
 
 def open_for_reading(address: str):

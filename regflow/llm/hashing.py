@@ -5,17 +5,30 @@ A word is a run of bytes other than ASCII white space (``[^\\x20\\x09-\\x0D]+``)
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: 0 for ASCII white space, 1 for the bytes of words.
+WORD_BYTES = np.ones(256, dtype=np.uint8)
+WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
 _STEP = 1 << 16
 
 
+def slices(texts: Sequence[str | None], most: int = 1_500_000) -> Iterator[slice]:
+    """Cut a batch of texts into runs of about ``most`` characters, which bounds the memory of their hashes."""
+    begin = size = 0
+    for i, t in enumerate(texts):
+        size += len(t or "")
+        if size >= most:
+            yield slice(begin, i + 1)
+            begin, size = i + 1, 0
+    if begin < len(texts):
+        yield slice(begin, len(texts))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread each hash's bits, so that any of them can pick a bucket."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -40,15 +53,30 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * _powers(_INVERSE, n + 1)[starts])
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts``, and where each text's words begin (one entry more than texts)."""
+def runs(texts: Sequence[str | None], kind: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes, with starts and ends of the runs of one kind, and where each text's runs begin.
+
+    ``kind`` maps bytes to kinds; kind 0 separates and is left out. The last array has one entry more than texts.
+    """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(encoded) + b" ", dtype=np.uint8)
-    space = np.concatenate([[True], _SPACE[data]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    kinds = kind[data]
+    edges = np.flatnonzero(np.diff(kinds, prepend=np.uint8(0)))
+    starts, ends = edges[:-1], edges[1:]
+    own = kinds[starts] > 0
     firsts = np.concatenate([[0], np.cumsum([len(e) + 1 for e in encoded])]).astype(np.int64)
-    return span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends), np.searchsorted(starts, firsts)
+    return data, starts[own], ends[own], np.searchsorted(starts[own], firsts)
+
+
+def run_hashes(texts: Sequence[str | None], kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs, and where each text's runs begin."""
+    data, starts, ends, firsts = runs(texts, kind)
+    return span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends), firsts
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, and where each text's words begin (one entry more than texts)."""
+    return run_hashes(texts, WORD_BYTES)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
