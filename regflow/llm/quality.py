@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from regflow.llm.corpus import texts_of
 from regflow.llm.hashing import WORD_BYTES, mix, run_hashes, slices
@@ -15,6 +16,8 @@ from regflow.llm.hashing import WORD_BYTES, mix, run_hashes, slices
 BITS = 18
 #: Labelled documents that the model is fitted on at most; a seeded random choice of them if there are more.
 TRAINING_DOCS = 8_000
+#: Least score of an accepted document.
+ACCEPTED = 0.3
 #: Letters and digits form words, signs form words of their own.
 _KINDS = WORD_BYTES.copy()
 _KINDS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
@@ -82,19 +85,19 @@ def fit(labelled: DataFrame, most: int = TRAINING_DOCS) -> np.ndarray:
         group = group.sort_values("doc_id")
         return pd.DataFrame({"weights": [train(group["text"].tolist(), group["label"].tolist()).astype("<f4").tobytes()]})
 
-    rows = chosen.groupBy(F.lit(1)).applyInPandas(one, "weights binary").collect()
+    rows = chosen.groupBy().applyInPandas(one, "weights binary").collect()
     return np.frombuffer(rows[0]["weights"], dtype="<f4") if rows else np.zeros((1 << BITS) + 1, dtype="<f4")
 
 
-def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document. Null text is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)  # 1 MB, whatever the corpus
+def scorer(spark: SparkSession, weights: np.ndarray):
+    """A column function from texts to scores (0 to 1). Null text is empty."""
+    shared = spark.sparkContext.broadcast(weights)  # 1 MB, whatever the corpus
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score(batch["text"].tolist(), shared.value)})
+    @F.pandas_udf(DoubleType())
+    def apply(texts: pd.Series) -> pd.Series:
+        return pd.Series(score(texts.tolist(), shared.value))
 
-    return texts_of(docs).mapInPandas(apply, "doc_id long, score double")
+    return apply
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -102,16 +105,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def fit_on_labels(spark: SparkSession, data_dir: str) -> np.ndarray:
-    """Fit on the labelled documents of a data folder that aren't held out."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    docs = texts_of(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    few = labels.where(~held_out() & F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
-    return fit(docs.join(F.broadcast(few), "doc_id"))
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Fit on the ``quality`` labels of documents that aren't held out."""
+    few = labels.select(F.col("doc_id").cast("long"), F.col("quality").alias("label")).where(~held_out() & F.col("label").isin(0, 1))
+    few = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+    return fit(texts_of(docs).join(F.broadcast(few), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it was held out from training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return scored(docs, fit_on_labels(spark, data_dir)).select(
-        "doc_id", held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+    score_of = scorer(spark, fit_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    return texts_of(docs).select("doc_id", held_out().alias("held_out"), score_of("text").alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= ACCEPTED, 1).otherwise(0))

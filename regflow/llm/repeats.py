@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from regflow.llm.corpus import in_chunks, texts_of
 from regflow.llm.hashing import runs, span_hashes, window_hashes
-from regflow.workspace import new_workspace
 
 #: Buckets for each shuffle partition, so that partitions come out even.
 BUCKETS = 8
@@ -108,7 +107,6 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     the same document; rows with the same id count in order of their text. Null text is empty and stays null.
     """
     spark = docs.sparkSession
-    folder = new_workspace(spark, "repeats")
     buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = in_chunks(texts_of(docs))
     number = lambda key: int(key[0])
@@ -161,14 +159,11 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
             texts[i] = np.frombuffer(raw, np.uint8)[keep].tobytes().decode("utf-8", "surrogatepass")
         return pd.DataFrame({"doc_id": chunk.docs["doc_id"].to_numpy(), "n_words": np.diff(chunk.firsts), "n_removed": removed, "kept": texts})
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    # One query, so that the exchange that brings a chunk's documents together is made once for all three passes.
     by_chunk = chunked.groupBy("_chunk")
-    hits = store(by_chunk.applyInPandas(send_anchors, SENT).groupBy("bucket").applyInPandas(find_hits, ANSWER), "hits")
+    hits = by_chunk.applyInPandas(send_anchors, SENT).groupBy("bucket").applyInPandas(find_hits, ANSWER)
     extended = by_chunk.cogroup(hits.groupBy("_chunk")).applyInPandas(send_extended, SENT)
-    earlier = store(extended.groupBy("bucket").applyInPandas(find_earlier, ANSWER), "earlier")
+    earlier = extended.groupBy("bucket").applyInPandas(find_earlier, ANSWER)
     return by_chunk.cogroup(hits.unionByName(earlier).groupBy("_chunk")).applyInPandas(
         remove, "doc_id long, n_words long, n_removed long, kept string")
 
