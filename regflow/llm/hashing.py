@@ -18,11 +18,11 @@ _STEP = 1 << 16
 
 
 def slices(texts: Sequence[str | None], most: int = 1_500_000) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about ``most`` characters, which bounds the memory of their hashes."""
+    """Cut a batch of texts into runs of about ``most`` characters, and under 2**16 texts, which bounds the memory of their hashes."""
     begin = size = 0
     for i, t in enumerate(texts):
         size += len(t or "")
-        if size >= most:
+        if size >= most or i - begin == 65_534:
             yield slice(begin, i + 1)
             begin, size = i + 1, 0
     if begin < len(texts):
