@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.llm import mixing, near_copies, packing, quality, repeats
+from regflow.llm import classifier, mixing, near_copies, packing, repeats
 from regflow.workspace import new_workspace
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the folder's ``labels``, rejects."""
-    weights = quality.fit_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.where(quality.scorer(spark, weights)("text") >= quality.ACCEPTED)
+    weights = classifier.fit_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return docs.where(classifier.scorer(spark, weights)("text") >= classifier.ACCEPTED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
