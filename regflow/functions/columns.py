@@ -26,7 +26,7 @@ UNKNOWN_CATEGORY = "Non renseignée"
 MICROS_PER_DAY = 86_400_000_000
 
 # An ISO calendar date, optionally followed by 'T' or a space and a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 
 
 def col(c: ColumnOrName) -> Column:

@@ -58,4 +58,4 @@ def on_or_after_days_before(c: ColumnOrName, as_of: dt.date, days: int) -> Colum
 
 def is_five_digit_code(c: ColumnOrName) -> Column:
     """Exactly five ASCII digits."""
-    return col(c).rlike(r"^[0-9]{5}$")
+    return col(c).rlike(r"^[0-9]{5}\z")

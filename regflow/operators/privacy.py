@@ -21,7 +21,6 @@ from regflow.functions.columns import (
     outcome_status,
     timestamp_ntz,
 )
-from regflow.operators.joins import broadcast_if_small
 from regflow.operators.sequence import with_row_number
 
 OPTED_OUT = "P"
@@ -48,7 +47,7 @@ def erasable(status: str, include_null_status: bool = False) -> Column:
 
 def mark_requested(df: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
     """``df`` with a boolean ``_requested``; one output row per input row."""
-    side = broadcast_if_small(subjects.select("_subject").withColumn("_hit", F.lit(True)))
+    side = subjects.select("_subject").withColumn("_hit", F.lit(True))
     return df.join(side, df[key] == side["_subject"], "left").drop("_subject").withColumn(
         "_requested", F.coalesce(F.col("_hit"), F.lit(False))
     ).drop("_hit")
@@ -103,7 +102,7 @@ def changed_rows_per_subject(
     df: DataFrame, subjects: DataFrame, key: str = "SIREN", status: str = "STATUT_DIFFUSION"
 ) -> DataFrame:
     """Rows an erasure of each subject would change: (``_subject``, ``_changed``)."""
-    side = broadcast_if_small(subjects)
+    side = subjects
     hits = df.where(erasable(status)).join(side, df[key] == side["_subject"], "inner")
     return hits.groupBy("_subject").agg(F.count(F.lit(1)).alias("_changed"))
 
@@ -157,7 +156,7 @@ def subject_access(
     df: DataFrame, subjects: DataFrame, key: str = "SIREN", cols: Sequence[str] | None = None
 ) -> DataFrame:
     """All rows of the requested subjects, across all months; each subject's rows once."""
-    side = broadcast_if_small(subjects)
+    side = subjects
     rows = df.join(side, df[key] == side["_subject"], "left_semi")
     return rows.select(*(cols or df.columns))
 
@@ -170,7 +169,7 @@ def verify_erasure(
     replaced: Sequence[str] = ("CODE_POSTAL", "DENOMINATION_UNITE_LEGALE"),
 ) -> DataFrame:
     """Per requested subject: its rows, rows fully erased, rows still in clear (0 when absent)."""
-    side = broadcast_if_small(subjects)
+    side = subjects
     erased = (F.col(status) == OPTED_OUT)
     for c in replaced:
         erased = erased & (F.col(c) == ERASED)

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.operators.incremental import incremental_load, read_partitioned, reprocess_from
-from regflow.operators.joins import broadcast_if_small
 from regflow.plans.staging import STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw
 from regflow.register import models
 from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA
-from regflow.sources.tables import spread_small_scan, write_table
+from regflow.sources.tables import write_table
 from regflow.workspace import new_workspace
 
 # Load time of the nightly build the fact jobs stand for (06:00 UTC).
@@ -69,12 +68,10 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def write_full_refresh(spark: SparkSession, raw_rows: DataFrame, path: str) -> None:
     """Replace the whole fact table with the facts of ``raw_rows``.
 
-    No exchange is planned for a large input: each task writes the month files of
-    its own split. Only an input scanned as fewer splits than there are task slots
-    is spread first, by snapshot year and month (which determine the month label),
-    so that staging and Parquet encoding use every core and each month is one file.
+    Rows of a month are brought together before writing, and large months are split
+    by size, so the number of files follows the data and not the number of tasks.
     """
-    write_table(facts_of(spread_small_scan(raw_rows, "ANNEE", "MOIS")), path, [FACT_PARTITION])
+    write_table(facts_of(raw_rows), path, [FACT_PARTITION])
 
 
 def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +183,7 @@ def fact_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         fact.groupBy("etablissement_sk").agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    rows = fact.join(broadcast_if_small(dup_keys), "etablissement_sk", "inner")
+    rows = fact.join(dup_keys, "etablissement_sk", "inner")
     return rows.groupBy("etablissement_sk").agg(
         F.min(FACT_PARTITION).alias(FACT_PARTITION),
         F.first("copies").alias("copies"),

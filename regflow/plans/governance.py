@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import privacy
-from regflow.operators.joins import broadcast_if_small
 from regflow.plans.facts import FACT_ROWS_SQL, facts_of, read_fact, write_full_refresh
 from regflow.plans.staging import STAGING_SELECT_SQL, raw
 from regflow.register import raw_table
@@ -162,7 +161,7 @@ def erasure_propagation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = read_fact(spark, fact_path)
     subjects = privacy.requested_subjects(requests)
     counts = (
-        fact.join(broadcast_if_small(subjects), fact["siren"] == subjects["_subject"], "inner")
+        fact.join(subjects, fact["siren"] == subjects["_subject"], "inner")
         .groupBy("_subject")
         .agg(
             F.count(F.lit(1)).alias("fact_rows"),

@@ -23,7 +23,7 @@ JOBS = (
 def build_commune_mart(spark: SparkSession, data_dir: str, as_of: dt.date = MART_AS_OF) -> DataFrame:
     """The mart as a lazy DataFrame (not written)."""
     return models.establishments_by_commune(
-        models.active_establishments(staged(spark, data_dir, spread=True)), as_of
+        models.active_establishments(staged(spark, data_dir)), as_of
     )
 
 

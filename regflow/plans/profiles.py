@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.columns import ERASED, epoch_micros_to_date, month_label, rounded_percent
-from regflow.operators.joins import broadcast_if_small
 from regflow.operators.profiling import null_cohorts as cohorts
 from regflow.operators.profiling import null_profile as profile
 from regflow.operators.profiling import share_by_cause
@@ -211,7 +210,7 @@ def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         *models.staging_projection(),
     )
     dup = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    side = broadcast_if_small(dup).select(*[F.col(k).alias("d_" + k) for k in keys], "copies")
+    side = dup.select(*[F.col(k).alias("d_" + k) for k in keys], "copies")
     cond = None
     for k in keys:
         term = rows[k].eqNullSafe(side["d_" + k])
@@ -271,7 +270,7 @@ def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "_original", F.regexp_replace("FICHIER", RESENT_MARK, "")
     )
     originals = resent.select("_original").distinct()
-    base = r.join(broadcast_if_small(originals), r["FICHIER"] == originals["_original"], "left_semi")
+    base = r.join(originals, r["FICHIER"] == originals["_original"], "left_semi")
     base = base.select(*cols, F.col("FICHIER").alias("_original")).distinct()
     cond = [resent["_original"] == base["_original"]] + [resent[c].eqNullSafe(base[c]) for c in cols]
     repeated = resent.join(base, cond, "left_semi").groupBy("FICHIER").agg(F.count(F.lit(1)).alias("_rep"))

@@ -16,18 +16,13 @@ RAW_TABLE = "etablissements_bruts"
 JOBS = ("stage_establishments", "active_establishments", "mask_opted_out")
 
 
-def raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The raw register table.
+def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw register table."""
+    return read_table(spark, data_dir, RAW_TABLE)
 
-    ``spread`` redistributes a small input scanned as too few splits over all cores;
-    jobs with heavy per-row work ask for it, jobs that write partitioned output
-    spread by their partition column instead.
-    """
-    return read_table(spark, data_dir, RAW_TABLE, spread=spread)
 
-
-def staged(spark: SparkSession, data_dir: str, keep: list[str] | None = None, spread: bool = False) -> DataFrame:
-    return models.stage_establishments(raw(spark, data_dir, spread), keep=keep)
+def staged(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    return models.stage_establishments(raw(spark, data_dir), keep=keep)
 
 
 def stage_establishments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from regflow.functions.columns import (
 )
 from regflow.functions.predicates import all_equal, flag_equals, id_length_is, in_range, not_sentinel
 from regflow.operators.metrics import avg_age_years, count_where, representative_value
-from regflow.register.schemas import ACTIVE_COLUMNS, FACT_COLUMNS, PRIVACY_TAGS, STAGING_COLUMNS
+from regflow.register.schemas import ACTIVE_COLUMNS, FACT_COLUMNS, PERSONAL_STAGING_COLUMNS, STAGING_COLUMNS
 
 ACTIVE_STATE = "Actif"
 CLOSED_STATE = "Fermé"  # composed Unicode
@@ -90,16 +90,11 @@ def staging_projection(strict_ids: bool = False) -> list[Column]:
     }
     # Computed columns lose their metadata, so the privacy tags are set here, on output.
     return [
-        exprs[c].alias(c, metadata=privacy_metadata(c)) if c in PRIVACY_TAGS else exprs[c].alias(c)
+        exprs[c].alias(c, metadata={"pii": c in PERSONAL_STAGING_COLUMNS})
         for c in STAGING_COLUMNS
     ]
 
 
-def privacy_metadata(column: str) -> dict:
-    pii, category = PRIVACY_TAGS[column]
-    return {"pii": pii, "rgpd_category": category}
-
-
 def personal_columns(df: DataFrame) -> list[str]:
     """Columns of ``df`` tagged as personal data (tags survive selects, renames and Parquet)."""
     return [f.name for f in df.schema.fields if f.metadata.get("pii") is True]

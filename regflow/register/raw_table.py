@@ -25,7 +25,7 @@ from regflow.register.schemas import (
     SUBJECT_BUCKET,
     SUBJECT_BUCKETS,
 )
-from regflow.sources.tables import append_partitions, overwrite_partitions, spread_small_scan, write_table
+from regflow.sources.tables import append_partitions, overwrite_partitions, write_table
 
 
 LAYOUT_FILE = "_layout.json"
@@ -74,12 +74,12 @@ def _stored(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def write_raw(rows: DataFrame, path: str, buckets: int = SUBJECT_BUCKETS) -> None:
-    """Replace the whole raw table with ``rows`` (a small input is first spread by file).
+    """Replace the whole raw table with ``rows``.
 
     ``buckets`` is fixed for the table from here on: later loads and erasures read it back.
     """
     spark = rows.sparkSession
-    write_table(_stored(spread_small_scan(rows, FILE_COLUMN), buckets), path, RAW_PARTITIONS)
+    write_table(_stored(rows, buckets), path, RAW_PARTITIONS)
     _record_layout(spark, path, buckets)
 
 

@@ -80,22 +80,10 @@ MART_COLUMNS = [
     "naf_dominant", "annee_snapshot", "mois_snapshot",
 ]
 
-# Privacy tags of the staging columns, carried as column metadata: whether the column
-# is personal data, and its category of personal data, as the governance rules name them.
-PRIVACY_TAGS = {
-    "siret": (True, "identifiant direct"),
-    "siren": (True, "identifiant direct"),
-    "nic": (False, "identifiant partiel"),
-    "date_creation_etab": (True, "donnée temporelle liée à l'entité"),
-    "date_fermeture_etab": (False, "donnée administrative"),
-    "date_creation_ul": (True, "donnée temporelle liée à l'entité"),
-    "statut_diffusion": (False, "métadonnée de conformité RGPD"),
-    "code_postal": (True, "donnée de localisation"),
-    "commune": (True, "donnée de localisation"),
-    "code_commune": (True, "donnée de localisation"),
-    "denomination": (True, "donnée personnelle potentielle (entrepreneurs individuels)"),
-}
-PERSONAL_STAGING_COLUMNS = [c for c, (pii, _) in PRIVACY_TAGS.items() if pii]
+# Staging columns that tell of persons, directly or as owners of a company. Carried as column metadata.
+PERSONAL_STAGING_COLUMNS = [
+    "siret", "siren", "date_creation_etab", "date_creation_ul", "code_postal", "commune", "code_commune", "denomination",
+]
 
 MONITOR_SCHEMA = T.StructType([
     T.StructField("check_date", T.DateType(), False),

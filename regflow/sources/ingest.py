@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# What Spark says of a file that is no Parquet file, or only a part of one.
+DAMAGED = ("is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "org.apache.parquet.format")
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 MICROS_PER_DAY = 86_400_000_000
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -174,7 +176,9 @@ def readable_parquet_files(spark: SparkSession, paths: Sequence[str]) -> tuple[d
     for p in paths:
         try:
             schema = spark.read.parquet(p).schema
-        except Exception:  # an unreadable or non-Parquet file is reported, not fatal
+        except Exception as error:
+            if not any(sign in str(error) for sign in DAMAGED):
+                raise  # storage may answer the next time; a file set aside would never be loaded
             unreadable.append(p)
             continue
         key = schema.json()

@@ -25,27 +25,9 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table of a data folder (``<data_dir>/<name>.parquet``)."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_scan(df) if spread else df
-
-
-def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Use every core on an input that scans as fewer splits than the cluster has slots.
-
-    Parquet splits at row-group boundaries, so a file written as one row group is
-    read by one task. Such an input is small; it is redistributed (a cheap
-    exchange) so that the per-row work and the Parquet encoding run in parallel.
-    With ``keys`` (the output's partition columns) rows of one output partition
-    meet in one task, so each partition is written as one file. A large input
-    already scans as many splits and is returned unchanged, with no exchange, so
-    no output partition is ever funnelled into one task at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *keys) if keys else df.repartition(slots)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -61,10 +43,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _gathered(df: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+    """Bring the rows of each output partition together before writing.
+
+    Otherwise every task would write a file into every partition. Adaptive execution
+    splits a partition that is larger than the advisory size, so a hot one is shared by many tasks.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Replace a whole table with ``df``. ``df`` must not read from ``path``."""
-    writer = df.write.mode("overwrite")
     parts = list(partition_by)
+    writer = (_gathered(df, parts) if parts else df).write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
@@ -72,8 +63,9 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> N
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
     """Replace only the partitions present in ``df``; others stay. Empty ``df`` changes nothing."""
+    partition_by = list(partition_by)
     (
-        df.write.mode("overwrite")
+        _gathered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -92,8 +84,8 @@ def rewrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) ->
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    writer = df.write.mode("append")
     parts = list(partition_by)
+    writer = (_gathered(df, parts) if parts else df).write.mode("append")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)

@@ -3,11 +3,11 @@
 Requests arrive as files in a folder and are read with the Parquet streaming
 source. Each micro-batch is handled like one call of the batch erasure, in
 order of (recue_le, demande_id): its audit rows are computed against the raw
-table as it stands and written first, keyed by batch id; then the raw table's
-touched partitions are rewritten. If a batch is retried after its audit rows
-were written, they are kept as they are (the retry only re-applies the
-erasure, which changes nothing the second time), so every request is logged
-exactly once, also across a restart. Log ids continue from the greatest id of
+table as it stands and written first; then the raw table's touched partitions
+are rewritten. Requests whose ``demande_id`` is logged already, by a batch that is
+retried or by a stream with another checkpoint, are not logged again (the erasure
+is re-applied, which changes nothing the second time), so every request is logged
+exactly once. Log ids continue from the greatest id of
 the existing log and of the batches already handled.
 """
 
@@ -30,7 +30,7 @@ from regflow.register.schemas import (
     REQUEST_SCHEMA,
     SUBJECT_BUCKET,
 )
-from regflow.sources.tables import overwrite_partitions, table_exists
+from regflow.sources.tables import append_partitions, table_exists
 
 STREAM_AUDIT_SCHEMA = T.StructType(
     [T.StructField("demande_id", T.LongType(), True)]
@@ -59,14 +59,15 @@ def handle_requests(
     # Only the requested companies' buckets are read (a partition filter).
     buckets = raw_table.buckets_of(subjects, path=raw_path)
     logged = read_stream_audit(spark, audit_path)
-    if logged.where(F.col("batch_id") == batch_id).isEmpty():
+    new = requests.join(logged.select("demande_id").distinct(), "demande_id", "left_anti").select(*requests.columns)
+    if not new.isEmpty():
         base_row = (
             prior_log.select("log_id").unionByName(logged.select("log_id")).agg(F.max("log_id").alias("m")).first()
         )
         base = int(base_row["m"]) if base_row and base_row["m"] is not None else 0
         scope = raw_table.read_raw_stored(spark, raw_path).where(F.col(SUBJECT_BUCKET).isin(buckets))
-        audit = privacy.audit_erasure(scope, requests, base, _now(), user)
-        overwrite_partitions(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), audit_path, ["batch_id"])
+        audit = privacy.audit_erasure(scope, new, base, _now(), user)
+        append_partitions(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), audit_path, ["batch_id"])
     scope = raw_table.read_raw_stored(spark, raw_path).where(F.col(SUBJECT_BUCKET).isin(buckets))
     erased = privacy.erase_subjects(scope, subjects)
     privacy.rewrite_touched_partitions(erased, raw_path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames())

@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -12,10 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = [
-    "etablissements_bruts", "depot_etablissements_v2", "demandes_effacement",
-    "rgpd_audit_log", "monitoring_volume", "resultats_controles",
-]
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -55,51 +48,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(DATA_ROOT, "odd")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def normalize_rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_matches_sql(df, sql: str, folder: str) -> None:
-    """The DataFrame equals the SQL result as a multiset of rows, with the same column names."""
-    cols, expected = duckdb_rows(sql, folder)
-    assert df.columns == cols, (df.columns, cols)
-    got = normalize_rows(df.collect())
-    exp = normalize_rows(expected)
-    assert len(got) == len(exp), (len(got), len(exp))
-    for g, e in zip(got, exp):
-        assert g == e, (g, e)

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from regflow.plans import deliveries, governance, mart
 

@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from regflow.plans import deliveries
 from regflow.register.schemas import RAW_SCHEMA

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from regflow.operators.incremental import MergeConflict, incremental_load, merge_upsert, read_partitioned
 from regflow.plans import facts

@@ -122,7 +122,7 @@ def test_privacy_tags_survive_staging_fact_and_parquet(spark, sf0001):
     staged = staging.stage_establishments(spark, sf0001)
     assert models.personal_columns(staged) == [c for c in staged.columns if c in PERSONAL_STAGING_COLUMNS]
     assert len(models.personal_columns(staged)) == 8
-    assert staged.schema["nic"].metadata == {"pii": False, "rgpd_category": "identifiant partiel"}
+    assert staged.schema["nic"].metadata == {"pii": False}
     fact = facts.facts_of(staging.raw(spark, sf0001))
     assert models.personal_columns(fact) == models.personal_columns(staged)
     path = new_workspace(spark, "test_tags") + "/t"

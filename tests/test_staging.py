@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from regflow.plans import mart, staging
 from regflow.register.schemas import ACTIVE_COLUMNS, MART_COLUMNS, STAGING_COLUMNS
