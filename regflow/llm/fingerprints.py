@@ -24,7 +24,7 @@ def paragraphs(text: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """``root`` (lower-case hex), ``sections`` (a hash each) and ``pieces`` (distinct hashes of a few words each)."""
     sections = F.transform(paragraphs(text), lambda s: F.sha2(F.concat_ws(",", s), 256))
-    pieces = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p).cast("int")))
+    pieces = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.hash(p)))
     return F.struct(F.sha2(F.concat_ws(",", sections), 256).alias("root"), sections.alias("sections"), pieces.alias("pieces"))
 
 
