@@ -12,6 +12,7 @@ comes from the usual Spark configuration (spark-submit, spark-defaults); set
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 from collections.abc import Callable
 
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that reads a folder of the register's tables."""
-    from regflow.plans import deliveries, facts, governance, mart, monitoring, profiles, quality, staging
+    from regflow.plans import deliveries, facts, governance, history, mart, monitoring, profiles, quality, staging
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (staging, mart, facts, deliveries, quality, profiles, monitoring, governance):
+    for module in (staging, mart, facts, history, deliveries, quality, profiles, monitoring, governance):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     nightly = sub.add_parser("nightly", help="ingest, load, rebuild, check and monitor")
     nightly.add_argument("--landing", required=True)
     nightly.add_argument("--warehouse", required=True)
+    nightly.add_argument("--now", type=dt.datetime.fromisoformat, help="time of the run in UTC; repeat it to retry that run")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from regflow.plans.nightly import nightly_build
 
-        nightly_build(spark, args.landing, args.warehouse).show(truncate=False)
+        nightly_build(spark, args.landing, args.warehouse, now=args.now).show(truncate=False)
     return 0
 
 

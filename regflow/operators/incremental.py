@@ -3,12 +3,13 @@
 Parquet has no row-level writes, so every change is expressed as "compute the
 new content of some partitions, then replace exactly those partitions" with
 dynamic partition overwrite. A retried write replaces the same partitions
-again, so runs are idempotent. A rewrite may read the partitions it replaces:
-the new files are swapped in only at job commit, after all reads are done.
+again, so runs are idempotent. A rewrite that reads the partitions it replaces
+stores their new content first, so that a run that breaks off loses no row.
 """
 
 from __future__ import annotations
 
+import urllib.parse
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regflow.sources.tables import overwrite_partitions, rewrite_partitions, table_exists, write_table
+from regflow.sources.tables import finish_rewrites, overwrite_partitions, rewrite_partitions, table_exists, write_table
 
 
 class MergeConflict(RuntimeError):
@@ -29,44 +30,44 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def partition_dirs(spark: SparkSession, path: str, col: str) -> list[str] | None:
-    """Values of the top-level ``col=value`` folders of a table that hold data files.
+def partition_dirs(spark: SparkSession, path: str, col: str) -> dict[str, str]:
+    """The top-level ``col=value`` folders of a table that hold data files, by value.
 
     A metadata-only listing, one entry per partition (a month here), so it stays small
-    however many files the table has. None when the table is not laid out that way.
+    however many files the table has.
     """
-    import urllib.parse
-
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    values, prefix = [], f"{col}="
+    folders, prefix = {}, f"{col}="
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if not st.isDirectory() or not name.startswith(prefix):
-            return None
-        has_data = any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(st.getPath()))
         value = urllib.parse.unquote(name[len(prefix):])
-        if has_data and value != "__HIVE_DEFAULT_PARTITION__":
-            values.append(value)
-    return values
+        if not name.startswith(prefix) or value == "__HIVE_DEFAULT_PARTITION__":
+            continue
+        if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(st.getPath())):
+            folders[value] = st.getPath().toString()
+    return folders
 
 
-def max_partition(spark: SparkSession, path: str, schema: T.StructType, col: str) -> str | None:
-    """Greatest value of ``col`` in the table, or None when it is absent or empty.
+def max_partition(spark: SparkSession, path: str, col: str) -> str | None:
+    """Greatest value of the partition column ``col`` that has rows, or None when the table is absent or empty.
 
-    For a table partitioned by ``col`` this is read from the partition folder names;
-    otherwise only ``col`` is scanned.
+    Taken from the folder names; only the greatest partition is opened, as it may have been emptied.
     """
     if not table_exists(spark, path):
         return None
-    values = partition_dirs(spark, path, col)
-    if values is not None:
-        return max(values) if values else None
-    row = read_partitioned(spark, path, schema).agg(F.max(col).alias("m")).first()
-    return row["m"] if row else None
+    table = read_partitioned(spark, path, T.StructType([T.StructField(col, T.StringType())]))
+    values = sorted(partition_dirs(spark, path, col), reverse=True)
+    return next((v for v in values if not table.where(F.col(col) == v).isEmpty()), None)
+
+
+def stored_schema(spark: SparkSession, path: str, partition_col: str) -> T.StructType:
+    """The columns a table's files hold; the partition column is text, whatever its values look like."""
+    return T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == partition_col else f.dataType)
+        for f in spark.read.parquet(path).schema.fields
+    ])
 
 
 def newer_than(src: DataFrame, col: str, threshold: str | None) -> DataFrame:
@@ -92,7 +93,6 @@ def sync_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 class LoadResult:
     mode: str            # "full", "incremental" or "schema_change"
     threshold: str | None
-    partitions_written: int
 
 
 def incremental_load(
@@ -101,7 +101,6 @@ def incremental_load(
     path: str,
     partition_col: str,
     full_refresh: bool = False,
-    table_schema: T.StructType | None = None,
 ) -> LoadResult:
     """Load ``src`` into the month-partitioned table at ``path``.
 
@@ -109,40 +108,26 @@ def incremental_load(
     Otherwise only rows whose partition value is strictly greater than the
     table's greatest are written, as new partitions; nothing is replaced or
     removed, and a rerun with no newer rows writes nothing. When ``src``'s
-    columns differ from the table's (``table_schema``), the existing rows are
-    first carried over to the new column set.
+    columns or their types differ from the stored ones, the existing rows are
+    first carried over to the new columns.
 
     ``src`` may be a function of the threshold (None on a first run) that builds
     the source; it can then add filters on stored columns that the reader pushes
     down, so a run reads little more than the new months.
     """
-    build = src if callable(src) else (lambda _threshold: src)
-    current_schema = table_schema or build(None).schema
-    threshold = None if full_refresh else max_partition(spark, path, current_schema, partition_col)
-    frame = build(threshold)
-    schema = frame.schema
+    finish_rewrites(spark, path, [partition_col])
+    threshold = None if full_refresh else max_partition(spark, path, partition_col)
+    frame = src(threshold) if callable(src) else src
     if threshold is None:
         write_table(frame, path, [partition_col])
-        return LoadResult("full", None, -1)
-    mode = "incremental"
-    if [f.name for f in current_schema.fields] != [f.name for f in schema.fields]:
-        rewrite_with_columns(spark, path, current_schema, schema, partition_col)
+        return LoadResult("full", None)
+    mode, stored = "incremental", stored_schema(spark, path, partition_col)
+    if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in frame.schema}:
+        old = read_partitioned(spark, path, stored)
+        rewrite_partitions(sync_columns(old, frame.schema), path, [partition_col])
         mode = "schema_change"
-    new_rows = newer_than(frame, partition_col, threshold)
-    overwrite_partitions(new_rows, path, [partition_col])
-    return LoadResult(mode, threshold, -1)
-
-
-def rewrite_with_columns(
-    spark: SparkSession, path: str, old_schema: T.StructType, new_schema: T.StructType, partition_col: str
-) -> None:
-    """Rewrite every partition of the table under ``new_schema``, losing no row.
-
-    Added columns are NULL in old rows, removed ones disappear, changed types are cast.
-    The converted rows are checkpointed before the table is overwritten in place.
-    """
-    old = read_partitioned(spark, path, old_schema)
-    rewrite_partitions(sync_columns(old, new_schema), path, [partition_col])
+    overwrite_partitions(newer_than(frame, partition_col, threshold), path, [partition_col])
+    return LoadResult(mode, threshold)
 
 
 def merge_upsert(
@@ -160,19 +145,17 @@ def merge_upsert(
     source is inserted repeatedly). If a target row's key occurs two or more
     times in the source the merge fails before anything is written.
     The key must determine the partition, so only partitions the source touches
-    are rewritten. Returns the rewritten partition values.
+    are read and rewritten. Returns the rewritten partition values.
     """
-    target = read_partitioned(spark, path, schema)
+    finish_rewrites(spark, path, [partition_col])
+    # The set of months a batch touches is small and bounded by the calendar.
+    touched = [r[0] for r in source.select(partition_col).distinct().collect()]
+    target = read_partitioned(spark, path, schema).where(F.col(partition_col).isin(touched))
     repeated = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     conflicts = repeated.join(target.select(key), key, "left_semi")
     if not conflicts.isEmpty():
         raise MergeConflict("a target row matches several source rows; nothing was written")
-    # The set of months a batch touches is small and bounded by the calendar.
-    touched = [r[0] for r in source.select(partition_col).distinct().collect()]
-    kept = (
-        target.where(F.col(partition_col).isin(touched))
-        .join(source.select(key).distinct(), key, "left_anti")
-    )
+    kept = target.join(source.select(key).distinct(), key, "left_anti")
     rewrite_partitions(kept.unionByName(source.select(*schema.fieldNames())), path, [partition_col])
     return sorted(t for t in touched if t is not None)
 
@@ -183,22 +166,18 @@ def reprocess_from(
     path: str,
     partition_col: str,
     from_value: str,
-    schema: T.StructType,
 ) -> list[str]:
     """Rebuild the partitions from ``from_value`` on out of ``src``; earlier ones stay.
 
-    Fails, before writing, if a partition from ``from_value`` on would have no
-    rows any more (it could not be emptied by a partition overwrite).
+    A partition for which ``src`` has no rows any more is emptied.
     """
+    finish_rewrites(spark, path, [partition_col])
     rebuilt = src.where(F.col(partition_col) >= F.lit(from_value))
     # Both sets hold one value per month partition, so they are small.
     have = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
-    listed = partition_dirs(spark, path, partition_col)
-    if listed is None:
-        listed = [r[0] for r in read_partitioned(spark, path, schema).select(partition_col).distinct().collect()]
-    existing = {v for v in listed if v is not None and v >= from_value}
-    stale = sorted(existing - have)
-    if stale:
-        raise RuntimeError(f"partitions {stale} would become empty; run a full refresh instead")
     overwrite_partitions(rebuilt, path, [partition_col])
+    nothing = spark.createDataFrame([], T.StructType([f for f in src.schema if f.name != partition_col]))
+    for value, folder in partition_dirs(spark, path, partition_col).items():
+        if value >= from_value and value not in have:
+            nothing.write.mode("overwrite").parquet(folder)
     return sorted(have)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from regflow.functions.columns import clean_sentinels
 from regflow.operators.incremental import incremental_load, read_partitioned
-from regflow.plans.facts import LOADED_AT, write_full_refresh
+from regflow.plans.facts import LOADED_AT, facts_of, write_full_refresh
 from regflow.plans.staging import raw
 from regflow.register import models, raw_table
 from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA, RAW_SCHEMA
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 DELIVERY_TABLE = "depot_etablissements_v2"
 DELIVERY_FILE = "depot_etablissements_v2.parquet"
 JOBS = (
-    "load_delivery_by_name", "quarantine_bad_rows", "delivery_schema_diff", "fact_schema_change_load",
+    "load_delivery_by_name", "quarantine_bad_rows", "delivery_schema_diff", "fact_schema_change_load", "fact_type_change_load",
     "quarantine_summary",
 )
 
@@ -91,10 +91,20 @@ def fact_schema_change_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_full_refresh(spark, raw(spark, data_dir), path)
     table = T.StructType(RAW_SCHEMA.fields + [T.StructField("INDICE_REPETITION", T.StringType(), True)])
     converted = load_by_name(delivery(spark, data_dir), table, DELIVERY_FILE).accepted
-    incremental_load(spark, new_layout_facts(converted), path, FACT_PARTITION, table_schema=FACT_SCHEMA)
+    incremental_load(spark, new_layout_facts(converted), path, FACT_PARTITION)
     return read_partitioned(spark, path, NEW_FACT_SCHEMA)
 
 
+def fact_type_change_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new layout's month to the fact after its year and month columns became text."""
+    path = f"{new_workspace(spark, 'fact_type_change')}/fct_etablissements"
+    write_full_refresh(spark, raw(spark, data_dir), path)
+    converted = load_by_name(delivery(spark, data_dir), RAW_SCHEMA, DELIVERY_FILE).accepted
+    as_text = facts_of(converted).withColumns({c: F.col(c).cast("string") for c in ("annee_snapshot", "mois_snapshot")})
+    incremental_load(spark, as_text, path, FACT_PARTITION)
+    return read_partitioned(spark, path, as_text.schema)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
@@ -148,6 +158,19 @@ UNION ALL
 SELECT {cols} FROM n WHERE partition_annee_mois > (SELECT max(partition_annee_mois) FROM t)"""
 
 
+def _fact_type_change_sql() -> str:
+    from regflow.plans.facts import FACT_ROWS_SQL, FACT_SELECT_SQL
+    from regflow.plans.staging import STAGING_FILTER_SQL, STAGING_SELECT_SQL
+
+    return f"""
+WITH conv AS ({_converted_delivery_sql()}),
+t AS ({FACT_ROWS_SQL}),
+n AS (SELECT {FACT_SELECT_SQL} FROM (SELECT {STAGING_SELECT_SQL} FROM conv WHERE {STAGING_FILTER_SQL}) s)
+SELECT * REPLACE (CAST(annee_snapshot AS VARCHAR) AS annee_snapshot, CAST(mois_snapshot AS VARCHAR) AS mois_snapshot)
+FROM (SELECT * FROM t UNION ALL SELECT * FROM n WHERE partition_annee_mois > (SELECT max(partition_annee_mois) FROM t)) a"""
+
+
+FACT_TYPE_CHANGE_LOAD_SQL = _fact_type_change_sql()
 FACT_SCHEMA_CHANGE_LOAD_SQL = _fact_schema_change_sql()
 
 

@@ -8,6 +8,7 @@ reprocess or merge only rewrites the months it touches.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,15 +42,16 @@ def may_be_newer(threshold: str | None):
     """A condition on stored raw columns that every row labelled above ``threshold`` meets.
 
     For four-digit years, text order of 'YYYY-MM' labels is numeric order, so a row
-    of an earlier year cannot be newer; years outside 1000-9999 are kept for the
+    of an earlier month cannot be newer; years outside 1000-9999 are kept for the
     exact label comparison. Being plain comparisons, the terms reach the Parquet
     reader, which skips row groups of older snapshots.
     """
-    year = threshold[:4] if threshold else ""
-    if not (year.isdigit() and len(year) == 4 and int(year) >= 1000):
+    label = re.fullmatch(r"([1-9][0-9]{3})-([0-9]{2})", threshold or "")
+    if not label:
         return F.lit(True)
-    y = int(year)
-    return (F.col("ANNEE") >= y) | (F.col("ANNEE") < 1000) | (F.col("ANNEE") > 9999)
+    year, month = F.col("ANNEE"), F.col("MOIS")
+    y, m = int(label[1]), int(label[2])
+    return (year > y) | ((year == y) & (month > m)) | (F.col("ANNEE") < 1000) | (F.col("ANNEE") > 9999)
 
 
 def incremental_source(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT):
@@ -132,7 +134,7 @@ def reprocess_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the incremental fact's partitions from 2026-06 on out of all raw rows."""
     path = f"{new_workspace(spark, 'fact_reprocess')}/fct_etablissements"
     replay_deliveries(spark, raw(spark, data_dir), path)
-    reprocess_from(spark, facts_of(raw(spark, data_dir)), path, FACT_PARTITION, REPROCESS_FROM, FACT_SCHEMA)
+    reprocess_from(spark, facts_of(raw(spark, data_dir)), path, FACT_PARTITION, REPROCESS_FROM)
     return read_fact(spark, path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import privacy
+from regflow.plans.deliveries import DELIVERY_FILE, LOAD_DELIVERY_BY_NAME_SQL, delivery
 from regflow.plans.facts import FACT_ROWS_SQL, facts_of, read_fact, write_full_refresh
 from regflow.plans.staging import STAGING_SELECT_SQL, raw
 from regflow.register import raw_table
@@ -23,10 +24,12 @@ from regflow.register.schemas import (
     FACT_PARTITION,
     FACT_SCHEMA,
     RAW_PARTITIONS,
+    RAW_SCHEMA,
     RAW_STORED_SCHEMA,
     SUBJECT_BUCKET,
 )
-from regflow.sources.tables import append_rows, read_table
+from regflow.sources.ingest import load_by_name
+from regflow.sources.tables import append_partitions, append_rows, finish_rewrites, read_table
 from regflow.workspace import new_workspace
 
 ERASURE_NOW = dt.datetime(2026, 9, 15, 10, 0, 0)
@@ -34,7 +37,7 @@ ERASURE_USER = "svc_erasure"
 JOBS = (
     "erase_subjects", "audit_erasure", "subject_access", "verify_erasure", "erase_in_fact",
     "erasure_propagation_check", "audit_trail", "audit_monthly_summary", "requests_already_handled",
-    "fact_erasure_backlog",
+    "fact_erasure_backlog", "load_with_standing_erasures",
 )
 
 
@@ -72,6 +75,7 @@ def erase_raw_table(
     ``audit_path`` is given, the per-request audit rows are computed and appended
     first, before the table changes.
     """
+    finish_rewrites(spark, path, RAW_PARTITIONS)
     subjects = privacy.requested_subjects(requests)
     stored = raw_table.read_raw_stored(spark, path)
     scope = stored.where(F.col(SUBJECT_BUCKET).isin(raw_table.buckets_of(subjects, path=path)))
@@ -117,6 +121,22 @@ def audit_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_with_standing_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newer-layout delivery while companies erased before stay erased, in old files and in the new one.
+
+    The delivery is erased before it is stored, so its rows never lie there in clear.
+    """
+    ws = new_workspace(spark, "standing_erasures")
+    path = f"{ws}/etablissements_bruts"
+    load_raw_table(spark, raw(spark, data_dir), path)
+    done = audit_log_table(spark, data_dir).where("statut = 'SUCCES'").select(F.col("siren_concerne").alias("siren"))
+    erase_raw_table(spark, path, done)
+    loaded = load_by_name(delivery(spark, data_dir), RAW_SCHEMA, DELIVERY_FILE)
+    append_partitions(loaded.rejected, f"{ws}/quarantine")
+    raw_table.replace_raw_files(privacy.erase_subjects(loaded.accepted, privacy.requested_subjects(done)).drop("_changed"), path)
+    return read_raw_table(spark, path)
+
+
 def subject_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identity and location rows of each requested company, across all months."""
     subjects = privacy.requested_subjects(requests_table(spark, data_dir))
@@ -142,6 +162,7 @@ def erase_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_fact_table(spark: SparkSession, path: str, requests: DataFrame) -> None:
+    finish_rewrites(spark, path, [FACT_PARTITION])
     fact = read_fact(spark, path)
     subjects = privacy.requested_subjects(requests)
     erased = privacy.erase_subjects(
@@ -319,3 +340,16 @@ FACT_ERASURE_BACKLOG_SQL = f"""
 SELECT q.siren, count(f.siren) FILTER (WHERE f.statut_diffusion IS NOT NULL AND f.statut_diffusion <> 'P')
        AS rows_in_clear
 FROM {_REQUESTED} q LEFT JOIN ({FACT_ROWS_SQL}) f ON f.siren = q.siren GROUP BY q.siren"""
+
+LOAD_WITH_STANDING_ERASURES_SQL = f"""
+WITH loaded AS (SELECT * FROM etablissements_bruts UNION ALL BY NAME {LOAD_DELIVERY_BY_NAME_SQL}),
+marked AS (
+  SELECT *, coalesce(STATUT_DIFFUSION <> 'P' AND SIREN IN (
+    SELECT siren_concerne FROM rgpd_audit_log WHERE statut = 'SUCCES' AND siren_concerne IS NOT NULL), false) AS hit
+  FROM loaded
+)
+SELECT * EXCLUDE (hit) REPLACE (
+  CASE WHEN hit THEN '[EFFACE]' ELSE CODE_POSTAL END AS CODE_POSTAL,
+  CASE WHEN hit THEN '[EFFACE]' ELSE DENOMINATION_UNITE_LEGALE END AS DENOMINATION_UNITE_LEGALE,
+  CASE WHEN hit THEN 'P' ELSE STATUT_DIFFUSION END AS STATUT_DIFFUSION)
+FROM marked"""

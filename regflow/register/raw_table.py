@@ -25,7 +25,7 @@ from regflow.register.schemas import (
     SUBJECT_BUCKET,
     SUBJECT_BUCKETS,
 )
-from regflow.sources.tables import append_partitions, overwrite_partitions, write_table
+from regflow.sources.tables import append_partitions, finish_rewrites, overwrite_partitions, write_table
 
 
 LAYOUT_FILE = "_layout.json"
@@ -97,6 +97,7 @@ def _table_buckets(spark: SparkSession, path: str) -> int:
 def replace_raw_files(rows: DataFrame, path: str) -> None:
     """Load delivery files: replace the partitions of the files present in ``rows``."""
     buckets = _table_buckets(rows.sparkSession, path)
+    finish_rewrites(rows.sparkSession, path, RAW_PARTITIONS)
     overwrite_partitions(_stored(rows, buckets), path, RAW_PARTITIONS)
 
 

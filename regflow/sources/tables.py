@@ -7,12 +7,15 @@ present in the written DataFrame are replaced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Where a table keeps the new rows of a rewrite, and the marks on them.
+REWRITES, COMPLETE, APPLIED = "_rewrites", "complete", "applied"
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -72,15 +75,51 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str])
     )
 
 
+def _pending_rewrites(spark: SparkSession, path: str) -> list[str]:
+    """Copies of rewrites that were complete when their run broke off, as folders."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path, REWRITES)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    copies = [st.getPath() for st in fs.listStatus(root)]
+    marked = lambda copy, mark: fs.exists(jvm.org.apache.hadoop.fs.Path(copy, mark))
+    return [c.toString() for c in copies if marked(c, COMPLETE) and not marked(c, APPLIED)]
+
+
+def _mark(spark: SparkSession, folder: str, mark: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, mark)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(p)
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
     """Replace partitions of the table at ``path`` with ``df``, which may read that table.
 
-    Dynamic overwrite writes the new files into a staging folder and swaps each
-    partition in only at job commit, after every task has finished reading; a task
-    lost before the commit is recomputed from the untouched old files. So reading
-    and rewriting the same partitions is safe without first copying the input.
+    At its commit Spark deletes each old partition before the new one moves in, so a run that dies
+    there would lose rows. The new rows are therefore stored inside the table's folder first
+    (readers skip it) and marked complete; ``finish_rewrites`` applies them if this run does not.
+    """
+    spark = df.sparkSession
+    if _pending_rewrites(spark, path):
+        raise RuntimeError(f"an earlier rewrite of {path} broke off; call finish_rewrites before reading the table")
+    copy = f"{path}/{REWRITES}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{copy}/rows")
+    _mark(spark, copy, COMPLETE)
+    overwrite_partitions(spark.read.parquet(f"{copy}/rows"), path, partition_by)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def finish_rewrites(spark: SparkSession, path: str, partition_by: Iterable[str]) -> list[str]:
+    """Apply rewrites of the table at ``path`` that broke off; call it before reading a table to change it.
+
+    Returns the copies applied. They stay in place, marked as applied, since another run made them.
     """
-    overwrite_partitions(df, path, partition_by)
+    copies = _pending_rewrites(spark, path)
+    for copy in copies:
+        overwrite_partitions(spark.read.parquet(f"{copy}/rows"), path, partition_by)
+        _mark(spark, copy, APPLIED)
+    return copies
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:

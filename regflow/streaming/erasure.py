@@ -30,7 +30,7 @@ from regflow.register.schemas import (
     REQUEST_SCHEMA,
     SUBJECT_BUCKET,
 )
-from regflow.sources.tables import append_partitions, table_exists
+from regflow.sources.tables import append_partitions, finish_rewrites, table_exists
 
 STREAM_AUDIT_SCHEMA = T.StructType(
     [T.StructField("demande_id", T.LongType(), True)]
@@ -55,6 +55,7 @@ def handle_requests(
     prior_log: DataFrame, user: str,
 ) -> None:
     """Audit, then erase, one batch of requests."""
+    finish_rewrites(spark, raw_path, RAW_PARTITIONS)
     subjects = privacy.requested_subjects(requests)
     # Only the requested companies' buckets are read (a partition filter).
     buckets = raw_table.buckets_of(subjects, path=raw_path)

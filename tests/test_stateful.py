@@ -2,16 +2,19 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from regflow.operators import privacy
-from regflow.operators.incremental import read_partitioned
+from regflow.operators.incremental import incremental_load, read_partitioned, reprocess_from
 from regflow.plans import facts, governance
 from regflow.register import raw_table
 from regflow.register.schemas import FACT_SCHEMA, RAW_NAMES, RAW_TABLE_SCHEMA
+from regflow.sources import tables
 from regflow.streaming import erasure, landing
 from regflow.workspace import new_workspace
 
@@ -245,3 +248,52 @@ def test_audit_numbering_is_dense_and_ordered(spark):
     keys = [(r2.recue_le, r2.demande_id) for r2 in
             sorted(req.collect(), key=lambda x: (x.recue_le, x.demande_id))]
     assert [r.demande_id for r in by_id] == [k[1] for k in keys]
+
+
+def _months(spark, path):
+    return sorted((r.k, r.v, r.m) for r in spark.read.schema("k long, v string, m string").parquet(path).collect())
+
+
+def test_broken_off_rewrite_is_finished(spark, monkeypatch):
+    path = new_workspace(spark, "test_rewrite") + "/t"
+    tables.write_table(spark.createDataFrame([(1, "a", "2025-01"), (2, "b", "2025-02")], "k long, v string, m string"), path, ["m"])
+    changed = spark.read.schema("k long, v string, m string").parquet(path).withColumn("v", F.upper("v"))
+
+    def dies(df, path, partition_by):
+        shutil.rmtree(f"{path}/m=2025-01")  # the state between the removal of an old partition and the arrival of the new one
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "overwrite_partitions", dies)
+        with pytest.raises(RuntimeError, match="lost"):
+            tables.rewrite_partitions(changed, path, ["m"])
+    assert _months(spark, path) == [(2, "b", "2025-02")]
+    with pytest.raises(RuntimeError, match="finish_rewrites"):
+        tables.rewrite_partitions(changed, path, ["m"])
+    assert len(tables.finish_rewrites(spark, path, ["m"])) == 1
+    assert _months(spark, path) == [(1, "A", "2025-01"), (2, "B", "2025-02")]
+    assert tables.finish_rewrites(spark, path, ["m"]) == []
+
+
+def test_load_follows_changed_columns_and_types(spark):
+    path = new_workspace(spark, "test_columns") + "/t"
+    incremental_load(spark, spark.createDataFrame([(1, 9, "2025-01")], "k long, v int, m string"), path, "m")
+    retyped = spark.createDataFrame([(2, "x", "2025-02")], "k long, v string, m string")
+    assert incremental_load(spark, retyped, path, "m").mode == "schema_change"
+    assert _months(spark, path) == [(1, "9", "2025-01"), (2, "x", "2025-02")]
+    assert incremental_load(spark, retyped, path, "m").mode == "incremental"
+    swapped = spark.createDataFrame([(3, True, "2025-03")], "k long, w boolean, m string")
+    incremental_load(spark, swapped, path, "m")
+    rows = spark.read.schema("k long, w boolean, m string").parquet(path).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, None, "2025-01"), (2, None, "2025-02"), (3, True, "2025-03")]
+
+
+def test_reprocessing_can_empty_a_month(spark):
+    path = new_workspace(spark, "test_empty_month") + "/t"
+    schema = "k long, v string, m string"
+    tables.write_table(spark.createDataFrame([(1, "a", "2025-01"), (2, "b", "2025-02"), (3, "c", "2025-03")], schema), path, ["m"])
+    assert reprocess_from(spark, spark.createDataFrame([(4, "d", "2025-02")], schema), path, "m", "2025-02") == ["2025-02"]
+    assert _months(spark, path) == [(1, "a", "2025-01"), (4, "d", "2025-02")]
+    # The emptied month is not the newest one loaded.
+    incremental_load(spark, spark.createDataFrame([(5, "e", "2025-03")], schema), path, "m")
+    assert _months(spark, path)[-1] == (5, "e", "2025-03")
