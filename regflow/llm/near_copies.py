@@ -19,12 +19,13 @@ from pyspark.sql.types import DoubleType
 from regflow.llm.components import connected
 from regflow.llm.corpus import texts_of
 from regflow.llm.hashing import mix, slices, span_hashes, word_hashes
+from regflow.llm.rare_shingles import pairs_between_classes
 from regflow.workspace import new_workspace
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share at least one of the bands in 99,997 of 100,000 cases.
 BANDS, ROWS = 20, 4
-#: Buckets of up to so many classes are compared pair by pair; larger ones through a few centres, round by round.
+#: Buckets of up to so many classes are compared pair by pair; larger ones through a few centres, then by their rare shingles.
 PAIRWISE = 6
 SKETCH_SCHEMA = "doc_id long, content long, bands array<long>, shingles binary"
 
@@ -117,7 +118,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
     With ``counted``, candidates are sought by shingles weighted by their number. Documents without words
     are copies of nothing. Documents with equal shingles are one text from the start. In a
     bucket of many texts each is compared with a few centres; then classes are compared again, one text for
-    each, until a round finds no further link, so that no bucket is ever paired off in full.
+    each, until a round finds no further link. That brings large classes together cheaply. Links between texts of
+    different classes that are left in such buckets are then found by their rare shingles, all of them.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "near-copies")
 
@@ -133,7 +135,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
     buckets = store(banded.join(shared, "bucket"), "buckets")
     compared = store(every.select("doc_id", "shingles").join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared")
 
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+        return store(pairs.join(side("a"), "a").join(side("b"), "b").where(jaccard("a_shingles", "b_shingles") >= similarity).select("a", "b"), name)
+
     labels = links = tried = None
+    own = buckets.withColumn("label", F.col("doc"))
     turn = 0
     while True:
         members = buckets
@@ -142,14 +149,22 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
             members = own.groupBy("bucket", "label").agg(F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("doc"))
         pairs = candidate_pairs(members.select("bucket", "doc"), turn)
         pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, f"pairs-{turn}")
-        side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-        new = store(pairs.join(side("a"), "a").join(side("b"), "b").where(jaccard("a_shingles", "b_shingles") >= similarity).select("a", "b"), f"new-{turn}")
+        new = linked(pairs, f"new-{turn}")
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
         tried = pairs if tried is None else tried.union(pairs)
         labels = connected(links, f"{folder}/classes-{turn}")
         turn += 1
+
+    crowded = own.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where(
+        (F.col("n") > PAIRWISE) & (F.col("low") != F.col("high"))).select("bucket")
+    crowd = store(own.join(crowded, "bucket").select("doc", "label").distinct().join(compared.withColumnRenamed("doc_id", "doc"), "doc"), "crowd")
+    if not crowd.isEmpty():
+        pairs = pairs_between_classes(crowd, similarity, f"{folder}/rare")
+        new = linked(store(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs-rare"), "new-rare")
+        if not new.isEmpty():
+            labels = connected(new if links is None else links.union(new), f"{folder}/classes-rare")
     named = texts.select("content", "doc")
     if labels is not None:
         named = store(named.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("content", F.coalesce("label", "doc").alias("doc")), "named")

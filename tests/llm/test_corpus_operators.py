@@ -72,6 +72,17 @@ def test_near_copies_are_classed_together(docs, texts, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_within_a_template_family(spark):
+    """Made-up letters from one template: all are alike, but only the two letters of each pair are near copies."""
+    words = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    letters = [f"{words('template', 300)} {words(f'pair{i // 2}', 17)} {words(f'own{i}', 33)}" for i in range(300)]
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, letters)]
+    alike = lambda i, j: len(shingles[i] & shingles[j]) / len(shingles[i] | shingles[j])
+    assert all((alike(i, j) >= 0.8) == (i // 2 == j // 2) for i in range(300) for j in range(i))
+    rows = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.near_copies(rows).collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     labels = {r.node: r.label for r in connected(spark.createDataFrame(links, "a long, b long"), new_workspace(spark, "components")).collect()}
