@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Up to four words of one paragraph: the leaves below paragraphs, by which likeness is graded.
-PIECE = r"(?:\S++[^\S\n]*+){1,4}+"
+#: A word with the white space behind it, up to the end of its line.
+WORD = r"\S++[^\S\n]*+\n?+"
+#: A piece of a text, by which likeness is graded, has about so many words.
+PIECE_WORDS = 4
 
 
 def paragraphs(text: Column) -> Column:
@@ -21,10 +23,17 @@ def paragraphs(text: Column) -> Column:
     return F.transform(sections, lambda s: F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256)))
 
 
+def pieces_of(text: Column) -> Column:
+    """Runs of words that end with a line, or after a word whose hash says so: behind an edit, the same pieces follow as before."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    ended = F.transform(words, lambda w: F.when(F.pmod(F.hash(F.rtrim(w)), F.lit(PIECE_WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.filter(F.split(F.array_join(ended, ""), "\n", -1), lambda p: p != "")
+
+
 def fingerprint(text: Column) -> Column:
     """``root`` (lower-case hex), ``sections`` (a hash each) and ``pieces`` (distinct hashes of a few words each)."""
     sections = F.transform(paragraphs(text), lambda s: F.sha2(F.concat_ws(",", s), 256))
-    pieces = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.hash(p)))
+    pieces = F.array_distinct(F.transform(pieces_of(text), lambda p: F.hash(p)))
     return F.struct(F.sha2(F.concat_ws(",", sections), 256).alias("root"), sections.alias("sections"), pieces.alias("pieces"))
 
 

@@ -199,6 +199,14 @@ def test_fingerprints_locate_edits(spark):
     assert [r.like == 1.0 for r in got] == [False, True, True, False]
 
 
+def test_likeness_survives_a_word_put_in_front(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    a, b = (fingerprints.fingerprint(F.col(c)) for c in "ab")
+    rows = spark.createDataFrame([(text, "new " + text), (text, text.replace("word9 ", "")), (text, text.upper())], "a string, b string")
+    first, second, other = (r[0] for r in rows.select(fingerprints.likeness(a, b)).collect())
+    assert 0.95 < first < 1 and 0.95 < second < 1 and other == 0
+
+
 def test_classifier_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     held_out = classifier.quality_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
