@@ -101,18 +101,20 @@ class LoserTree:
 def with_revisits(pages: DataFrame, folder: str, least: int = LEAST_REVISITED) -> DataFrame:
     """Add ``refers_to``: the largest page id with the same payload, if the page isn't that one itself.
 
+    Rows that share an id are told apart by their payloads, so that each payload is stored somewhere.
     Only digests are compared across pages. They are stored first, so that the join of a payload
     that very many pages share can be split.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
-    pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("n")).where(
+    digest = F.sha1(payload.cast("binary")).alias("digest")
+    pages.select("page_id", digest, F.octet_length(payload).alias("n")).where(
         F.col("n") >= least).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
     digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    revisits = digests.drop("n").join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left").withColumn("refers_to", F.col("refers_to").cast("string"))
+    revisits = digests.drop("n").join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return pages.select("*", digest).join(revisits, ["page_id", "digest"], "left").drop("digest").withColumn("refers_to", F.col("refers_to").cast("string"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:

@@ -182,6 +182,16 @@ def test_archives_round_trip_with_revisits(spark):
     assert {i: r.refers_to for i, r in rows.items()} == {1: big + 3, 2: None, 3: big + 3, big + 1: None, big + 3: None}
 
 
+def test_archives_store_every_payload_of_a_repeated_id(spark):
+    a, b, c = ("<p>" + x * 1200 for x in "abc")
+    pages = [(1, "http://a.org/", a), (1, "http://a.org/", b), (2, "http://b.org/", a), (3, "http://c.org/", c), (3, "http://c.org/", c), (4, "http://d.org/", c)]
+    index = warc.merge_runs(warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), new_workspace(spark, "warc")))
+    rows = warc.read_captures(index).collect()
+    sha = lambda html: hashlib.sha1(html.encode()).hexdigest()
+    assert sorted((r.page_id, r.payload_digest) for r in rows) == sorted((i, sha(html)) for i, _, html in pages)
+    assert {r.payload_digest for r in rows if r.record_type == "response"} == {sha(a), sha(b), sha(c)}
+
+
 def test_loser_tree_merges_in_order():
     rng = random.Random(4)
     for n in range(12):
