@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.llm import classifier, mixing, near_copies, packing, repeats
+from regflow.operators.sequence import with_row_number
 from regflow.workspace import new_workspace
 
 
@@ -18,10 +19,24 @@ def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(classifier.scorer(spark, weights)("text") >= classifier.ACCEPTED)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id, and all but one row of a repeated id, new ids above the largest. Other rows keep theirs."""
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1").isEmpty():
+        return docs
+    folder = new_workspace(docs.sparkSession, "own-ids")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = docs.sparkSession.read.parquet(f"{folder}/rows")
+    keepers = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_row")).select("_row")
+    largest = rows.agg(F.max("doc_id")).first()[0] or 0
+    others = with_row_number(rows.join(keepers, "_row", "left_anti"), ["_row"], "_own", largest).withColumn("doc_id", F.col("_own").cast("long"))
+    return rows.join(keepers, "_row", "left_semi").select(docs.columns).union(others.select(docs.columns))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies. Ids are unique from here on, and never null."""
+    docs = with_own_ids(docs)
     copies = near_copies.near_copies(docs).where("doc_id != class_id").select("doc_id")
-    return docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -225,6 +225,14 @@ def test_classifier_on_held_out_documents(spark):
     assert classifier.score([None, ""], classifier.fit(spark.createDataFrame([], "doc_id long, text string, label int"))).tolist() == [0.5, 0.5]
 
 
+def test_pipeline_keeps_clean_texts_without_an_id_of_their_own(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(100)) for x in "abcd")
+    rows = [(1, a), (2, b), (2, c), (3, b + " more"), (None, d), (None, a)]
+    kept = pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "").collect()
+    assert sorted(r.text for r in kept) == [a, b, c, d] and len({r.doc_id for r in kept} - {None}) == 4
+
+
 def test_pipeline_keeps_columns_and_packs(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
