@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,17 @@ def file_month(c: str = "FICHIER"):
     return F.regexp_extract(F.col(c), r"etab_(.{6})", 1)
 
 
+def run_time(month: str) -> dt.datetime:
+    """When the run after a delivery month (YYYYMM) takes place: 06:00 UTC on the first day of the next month.
+
+    Files whose name holds no month are loaded by the latest run.
+    """
+    if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
+        return LOADED_AT
+    year, number = int(month[:4]), int(month[4:])
+    return dt.datetime(year + number // 12, number % 12 + 1, 1, 6)
+
+
 def facts_of(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     return models.establishment_facts(models.stage_establishments(raw_rows), loaded_at)
 
@@ -83,22 +95,25 @@ def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> Data
     return read_fact(spark, path)
 
 
-def replay_deliveries(spark: SparkSession, raw_rows: DataFrame, path: str) -> list:
-    """Run the incremental load once per delivery month, in increasing order.
+def delivered_so_far(raw_rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each delivery month in increasing order, with the raw rows delivered up to it.
 
-    Each run sees the raw rows delivered up to its month. The list of delivery
-    months is small (one entry per month of history), so it is read on the driver.
+    There is one entry per month of history, so the list is read on the driver.
     """
     tagged = raw_rows.withColumn("_file_month", file_month())
-    months = sorted(r[0] for r in tagged.select("_file_month").distinct().collect())
-    results = []
-    for m in months:
-        so_far = tagged.where(F.col("_file_month") <= F.lit(m)).drop("_file_month")
-        results.append(incremental_load(spark, incremental_source(so_far), path, FACT_PARTITION))
-    return results
+    for month in sorted(r[0] for r in tagged.select("_file_month").distinct().collect()):
+        yield month, tagged.where(F.col("_file_month") <= F.lit(month)).drop("_file_month")
 
 
-def incremental_outcome(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+def replay_deliveries(spark: SparkSession, raw_rows: DataFrame, path: str) -> list:
+    """Run the incremental load once per delivery month; each run stamps the rows it adds with its own time."""
+    return [
+        incremental_load(spark, incremental_source(so_far, run_time(month)), path, FACT_PARTITION)
+        for month, so_far in delivered_so_far(raw_rows)
+    ]
+
+
+def incremental_outcome(raw_rows: DataFrame) -> DataFrame:
     """The fact rows a run-by-run incremental load over the deliveries ends up holding,
     computed in one pass instead of one job per delivery month.
 
@@ -109,16 +124,17 @@ def incremental_outcome(raw_rows: DataFrame, loaded_at: dt.datetime = LOADED_AT)
     month, a table bounded by the length of the history, and are broadcast back.
     """
     tagged = raw_rows.withColumn("_file_month", file_month())
-    rows = models.add_fact_columns(
-        models.stage_establishments(tagged, keep=["_file_month"]), loaded_at
-    )
+    rows = models.add_fact_columns(models.stage_establishments(tagged, keep=["_file_month"]), LOADED_AT)
     per_month = rows.groupBy("raw__file_month").agg(F.max(FACT_PARTITION).alias("_month_max"))
     earlier = Window.orderBy("raw__file_month").rowsBetween(Window.unboundedPreceding, -1)
     running = per_month.select("raw__file_month", F.max("_month_max").over(earlier).alias("_loaded_max"))
     kept = rows.join(F.broadcast(running), "raw__file_month", "inner").where(
         F.col("_loaded_max").isNull() | (F.col(FACT_PARTITION) > F.col("_loaded_max"))
     )
-    return kept.select(*FACT_COLUMNS)
+    # A row enters with the run after its own delivery month, or never.
+    next_month = F.add_months(F.try_to_date(F.concat("raw__file_month", F.lit("01")), "yyyyMMdd"), 1)
+    added_at = F.coalesce(next_month.cast("timestamp") + F.expr("INTERVAL 6 HOURS"), F.col("dbt_loaded_at"))
+    return kept.withColumn("dbt_loaded_at", added_at).select(*FACT_COLUMNS)
 
 
 def establishment_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +236,12 @@ prior AS (
   SELECT m.fm, (SELECT max(mx) FROM month_max b WHERE b.fm < m.fm) AS prev_max FROM months m
 ),
 kept AS (
-  SELECT s.* EXCLUDE (fm) FROM s JOIN prior USING (fm)
+  SELECT s.* FROM s JOIN prior USING (fm)
   WHERE prior.prev_max IS NULL OR {_LABEL_SQL} > prior.prev_max
 )
-SELECT {FACT_SELECT_SQL} FROM kept s"""
+SELECT * EXCLUDE (fm) REPLACE (
+  coalesce(try_strptime(fm || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 6 HOUR, dbt_loaded_at) AS dbt_loaded_at)
+FROM (SELECT {FACT_SELECT_SQL} FROM kept s) f"""
 
 REPROCESS_FROM_MONTH_SQL = f"""
 SELECT * FROM ({INCREMENTAL_FACT_SQL}) i WHERE partition_annee_mois < '2026-06'

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What Spark says of a file that is no Parquet file, or only a part of one.
-DAMAGED = ("is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "org.apache.parquet.format")
+from regflow.sources.integrity import InspectedFile, inspect_files
+
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 MICROS_PER_DAY = 86_400_000_000
 
@@ -144,7 +144,7 @@ def schema_diff(spark: SparkSession, file_schema: T.StructType, table_schema: T.
 class FilesLoad:
     accepted: DataFrame | None
     rejected: DataFrame | None
-    unreadable: list[str]
+    unreadable: list[InspectedFile]
 
 
 def load_files_skip_errors(
@@ -152,35 +152,20 @@ def load_files_skip_errors(
 ) -> FilesLoad:
     """Load delivery files by name, keeping on past bad input.
 
-    Files are grouped by their own schema and each group is read in one pass; the
-    file name of every row comes from the reader's ``_metadata`` column. Unreadable
-    files are listed, not loaded; unconvertible rows are returned as rejects. The
-    source files are left in place.
+    Every file is read through first (``inspect_files``). Files that can't be read in full are
+    listed and give no row, not even from their intact parts. The others are grouped by
+    layout, and each group is read in one pass; the file name of every row comes from the reader's
+    ``_metadata`` column. Unconvertible rows are returned as rejects. The source files are left in place.
     """
-    groups, unreadable = readable_parquet_files(spark, paths)
+    files = inspect_files(spark, paths)
+    layouts: dict[str, list[str]] = {}
+    for f in files:
+        if f.reason is None:
+            layouts.setdefault(f.layout, []).append(f.path)
     accepted = rejected = None
-    for _, files in groups.values():
-        loaded = load_by_name(spark.read.parquet(*files), table_schema, F.col("_metadata.file_name"), file_column)
+    for group in layouts.values():
+        schema = spark.read.parquet(group[0]).schema
+        loaded = load_by_name(spark.read.schema(schema).parquet(*group), table_schema, F.col("_metadata.file_name"), file_column)
         accepted = loaded.accepted if accepted is None else accepted.unionByName(loaded.accepted)
         rejected = loaded.rejected if rejected is None else rejected.unionByName(loaded.rejected)
-    return FilesLoad(accepted, rejected, unreadable)
-
-
-def readable_parquet_files(spark: SparkSession, paths: Sequence[str]) -> tuple[dict, list[str]]:
-    """Group Parquet files by schema, and list the files whose footer cannot be read.
-
-    Only footers are read, so the cost is per file, not per row.
-    """
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    unreadable = []
-    for p in paths:
-        try:
-            schema = spark.read.parquet(p).schema
-        except Exception as error:
-            if not any(sign in str(error) for sign in DAMAGED):
-                raise  # storage may answer the next time; a file set aside would never be loaded
-            unreadable.append(p)
-            continue
-        key = schema.json()
-        groups.setdefault(key, (schema, []))[1].append(p)
-    return groups, unreadable
+    return FilesLoad(accepted, rejected, [f for f in files if f.reason])

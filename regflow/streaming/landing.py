@@ -8,13 +8,13 @@ reader (files of one schema together), fits them to the raw layout by name,
 and replaces the raw table's partitions of those files (the table is
 partitioned by file name). A retried batch therefore rewrites the same
 partitions instead of adding rows twice. Rows that cannot be converted go to a
-quarantine table and unreadable files to a skipped-files table, both keyed by
+quarantine table and files that can't be read in full to a skipped-files table, both keyed by
 file name in the same idempotent way.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from regflow.register import raw_table
 from regflow.register.schemas import RAW_SCHEMA
 from regflow.sources.ingest import load_files_skip_errors
-from regflow.sources.tables import overwrite_partitions
+from regflow.sources.integrity import InspectedFile, empty_files
+from regflow.sources.tables import overwrite_partitions, table_exists
 
-SKIPPED_SCHEMA = "path string, fichier string, reason string, batch_id long"
+SKIPPED_SCHEMA = "path string, fichier string, size_bytes long, reason string, batch_id long"
 # The binaryFile source's fixed schema; only ``path`` is selected, so contents are not read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -51,12 +52,21 @@ def load_files(spark: SparkSession, paths: list[str], raw_path: str, quarantine_
     if loaded.accepted is not None:
         raw_table.replace_raw_files(loaded.accepted, raw_path)
         overwrite_partitions(loaded.rejected, quarantine_path, ["fichier"])
-    if loaded.unreadable:
-        # One row per unreadable file of this batch: a list bounded by the batch size.
-        skipped = spark.createDataFrame(
-            [(p, file_name_of(p), "unreadable", batch_id) for p in loaded.unreadable], SKIPPED_SCHEMA
-        )
-        overwrite_partitions(skipped, skipped_path, ["fichier"])
+    record_skipped(spark, loaded.unreadable, skipped_path, batch_id)
+
+
+def record_skipped(spark: SparkSession, files: Sequence[InspectedFile], skipped_path: str, batch_id: int) -> None:
+    """List files that a batch left out, once each however often the batch runs. A batch's size bounds the list."""
+    if files:
+        rows = [(f.path, file_name_of(f.path), f.size_bytes, f.reason, batch_id) for f in files]
+        overwrite_partitions(spark.createDataFrame(rows, SKIPPED_SCHEMA), skipped_path, ["fichier"])
+
+
+def read_skipped(spark: SparkSession, skipped_path: str) -> DataFrame:
+    """The files that a stream could not read: name, size and reason."""
+    if not table_exists(spark, skipped_path):
+        return spark.createDataFrame([], SKIPPED_SCHEMA).select("fichier", "size_bytes", "reason")
+    return spark.read.schema(SKIPPED_SCHEMA).parquet(skipped_path).select("fichier", "size_bytes", "reason")
 
 
 def ingest_new_files(
@@ -80,6 +90,8 @@ def ingest_new_files(
         paths = sorted(r.path for r in df.collect())
         if paths:
             load_files(spark, paths, raw_path, quarantine_path, skipped_path, batch_id)
+        known = {r.fichier for r in read_skipped(spark, skipped_path).where("reason = 'empty'").collect()}
+        record_skipped(spark, [f for f in empty_files(spark, landing_dir) if file_name_of(f.path) not in known], skipped_path, batch_id)
 
     writer = landing_paths(spark, landing_dir, max_files_per_batch).writeStream.foreachBatch(batch).option(
         "checkpointLocation", checkpoint
@@ -95,7 +107,3 @@ def run_until_idle(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -20,7 +20,7 @@ from regflow.register import models
 from regflow.register.schemas import RAW_SCHEMA
 from regflow.sources.ingest import load_files_skip_errors
 from regflow.sources.tables import overwrite_partitions, table_exists
-from regflow.streaming.landing import landing_paths
+from regflow.streaming.landing import landing_paths, record_skipped
 
 MEASURES = ["total_rows", "rows_actifs", "rows_fermes", "rows_statut_p", "_nd_code_postal"]
 OUTPUT_COLUMNS = ["fichier", "total_rows", "rows_actifs", "rows_fermes", "rows_statut_p", "pct_nd_code_postal"]
@@ -53,14 +53,18 @@ def running_totals(per_delivery: DataFrame) -> DataFrame:
 
 def monitor_deliveries(
     spark: SparkSession, landing_dir: str, partials_path: str, output_path: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, skipped_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the monitor; each delivery's row is written once, also across restarts."""
+    """Start the monitor; each delivery's row is written once, also across restarts.
+
+    Files that can't be read have no row; they are listed in ``skipped_path`` (by default beside the output).
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in df.collect())
         if not paths:
             return
         loaded = load_files_skip_errors(spark, paths, RAW_SCHEMA)
+        record_skipped(spark, loaded.unreadable, skipped_path or f"{output_path}_skipped", batch_id)
         if loaded.accepted is None:
             return
         parts = delivery_measures(loaded.accepted)

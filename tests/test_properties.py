@@ -105,7 +105,7 @@ def test_newer_prefilter_reaches_the_scan(spark, sf0001):
     df = incremental_source(raw(spark, sf0001))("2026-03")
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
-    assert "GreaterThanOrEqual(ANNEE,2026)" in pushed
+    assert "Or(GreaterThan(ANNEE,2026),And(EqualTo(ANNEE,2026),GreaterThan(MOIS,3)))" in pushed.replace(", ", ",")
 
 
 def _files(path):

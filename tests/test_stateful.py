@@ -233,8 +233,11 @@ def test_replay_equals_full_refresh_when_months_arrive_whole_and_in_order(spark)
     ws = new_workspace(spark, "test_replay")
     facts.replay_deliveries(spark, raw, f"{ws}/incremental")
     facts.write_full_refresh(spark, raw, f"{ws}/full")
-    a = sorted((tuple(r) for r in read_partitioned(spark, f"{ws}/incremental", FACT_SCHEMA).collect()), key=str)
-    b = sorted((tuple(r) for r in read_partitioned(spark, f"{ws}/full", FACT_SCHEMA).collect()), key=str)
+    # Each run stamps its own time; all else is equal.
+    a, b = (read_partitioned(spark, f"{ws}/{name}", FACT_SCHEMA) for name in ("incremental", "full"))
+    assert [r[0] for r in a.select("dbt_loaded_at").distinct().orderBy("dbt_loaded_at").collect()] == [
+        dt.datetime(2025, 10, 1, 6), dt.datetime(2025, 11, 1, 6), dt.datetime(2026, 1, 1, 6), dt.datetime(2026, 2, 1, 6)]
+    a, b = (sorted((tuple(r) for r in t.drop("dbt_loaded_at").collect()), key=str) for t in (a, b))
     assert a == b and len(a) == 12
 
 
