@@ -25,8 +25,6 @@ from regflow.workspace import new_workspace
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share at least one of the bands in 99,997 of 100,000 cases.
 BANDS, ROWS = 20, 4
-#: Buckets of up to so many classes are compared pair by pair; larger ones through a few centres, then by their rare shingles.
-PAIRWISE = 6
 SKETCH_SCHEMA = "doc_id long, content long, bands array<long>, shingles binary"
 
 
@@ -79,7 +77,13 @@ def sketches(docs: DataFrame, counted: bool) -> DataFrame:
                 cut = np.searchsorted(owner, np.arange(len(rows) + 1))
                 whole = span_hashes(found ^ counts.astype(np.uint64) if counted else found, cut[:-1], cut[1:]) if len(found) else np.zeros(len(rows), np.uint64)
                 some = np.diff(cut) > 0
-                short = (found >> np.uint64(32)).astype("<u4")  # in order, as the hashes are
+                entries = found
+                if counted:  # each occurrence is an entry of its own, so that comparing sets compares weights
+                    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                    entries, of = np.repeat(found, counts), np.repeat(owner, counts)
+                    entries = np.where(nth > 0, mix(entries + nth.astype(np.uint64)), entries)
+                    entries, cut = entries[np.lexsort((entries, of))], np.searchsorted(of, np.arange(len(rows) + 1))
+                short = (entries >> np.uint64(32)).astype("<u4")  # in order, as the hashes are
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(), "content": whole.view(np.int64),
                     "bands": [b if s else None for b, s in zip(bands.view(np.int64), some)],
@@ -100,26 +104,16 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a < b`` of members (``bucket, doc``) to compare: all of a small bucket, and those with three centres of any other."""
-    by = lambda salt: F.min_by("doc", F.xxhash64("doc", F.lit(salt)))
-    centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("c1"), by(turn).alias("c2"), by(-turn - 1).alias("c3")).where("n > 1")
-    known = members.join(centres, "bucket")
-    small = known.where(F.col("n") <= PAIRWISE).groupBy("bucket").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
-    pairs = F.flatten(F.transform("docs", lambda x: F.transform(F.filter("docs", lambda y: y > x), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    stars = known.where(F.col("n") > PAIRWISE).select("doc", F.explode(F.array("c1", "c2", "c3")).alias("c")).where("doc != c")
-    return small.select(F.inline(pairs)).union(stars.select(F.least("doc", "c"), F.greatest("doc", "c"))).distinct()
-
-
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool = False) -> DataFrame:
     """``doc_id, class_id``: the smallest id among the documents that each is linked to, directly or through others.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least ``similarity``.
-    With ``counted``, candidates are sought by shingles weighted by their number. Documents without words
-    are copies of nothing. Documents with equal shingles are one text from the start. In a
-    bucket of many texts each is compared with a few centres; then classes are compared again, one text for
-    each, until a round finds no further link. That brings large classes together cheaply. Links between texts of
-    different classes that are left in such buckets are then found by their rare shingles, all of them.
+    With ``counted``, shingles are weighted by their number: the similarity is the sum of the smaller weights over that of the larger
+    ones. Documents without words are copies of nothing, and rows with one id are taken as one document. Documents with equal
+    shingles are one text from the start.
+
+    In each bucket, one text is compared with all others. That brings large classes together cheaply. Pairs of
+    different classes that share a bucket but were not compared are then found by their rare shingles, all of them.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "near-copies")
 
@@ -131,43 +125,30 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
     texts = store(every.where("bands is not null").groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(
         "content", F.col("first.doc_id").alias("doc"), "first.bands"), "texts")
     banded = texts.select("doc", F.explode("bands").alias("bucket"))
-    shared = store(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared")
-    buckets = store(banded.join(shared, "bucket"), "buckets")
+    centres = store(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc", F.xxhash64("doc", "bucket")).alias("centre")).where("n > 1"), "centres")
+    buckets = store(banded.join(centres, "bucket"), "buckets")
     compared = store(every.select("doc_id", "shingles").join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return store(pairs.join(side("a"), "a").join(side("b"), "b").where(jaccard("a_shingles", "b_shingles") >= similarity).select("a", "b"), name)
 
-    labels = links = tried = None
-    own = buckets.withColumn("label", F.col("doc"))
-    turn = 0
-    while True:
-        members = buckets
-        if labels is not None:  # one text of each class stands for it, another one each round
-            own = buckets.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-            members = own.groupBy("bucket", "label").agg(F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("doc"))
-        pairs = candidate_pairs(members.select("bucket", "doc"), turn)
-        pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, f"pairs-{turn}")
-        new = linked(pairs, f"new-{turn}")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        tried = pairs if tried is None else tried.union(pairs)
-        labels = connected(links, f"{folder}/classes-{turn}")
-        turn += 1
-
-    crowded = own.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where(
-        (F.col("n") > PAIRWISE) & (F.col("low") != F.col("high"))).select("bucket")
-    crowd = store(own.join(crowded, "bucket").select("doc", "label").distinct().join(compared.withColumnRenamed("doc_id", "doc"), "doc"), "crowd")
+    stars = store(buckets.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct(), "stars")
+    labels = store(connected(linked(stars, "links"), f"{folder}/classes"), "labels").withColumnRenamed("node", "doc")
+
+    # A bucket of two texts has been compared in full.
+    own = buckets.where("n > 2").select("bucket", "doc").join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    mixed = own.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
+    crowd = store(own.join(mixed, "bucket").select("doc", "label").distinct().join(compared.withColumnRenamed("doc_id", "doc"), "doc"), "crowd")
     if not crowd.isEmpty():
-        pairs = pairs_between_classes(crowd, similarity, f"{folder}/rare")
-        new = linked(store(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs-rare"), "new-rare")
-        if not new.isEmpty():
-            labels = connected(new if links is None else links.union(new), f"{folder}/classes-rare")
-    named = texts.select("content", "doc")
-    if labels is not None:
-        named = store(named.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("content", F.coalesce("label", "doc").alias("doc")), "named")
+        left = linked(pairs_between_classes(crowd, similarity, f"{folder}/rare").join(stars, ["a", "b"], "left_anti"), "links-left")
+        # Classes are the nodes now, so what is already together is not gone through again.
+        named = lambda side: crowd.select(F.col("doc").alias(side), F.col("label").alias(f"{side}_label"))
+        joined = left.join(named("a"), "a").join(named("b"), "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
+        merged = connected(joined, f"{folder}/merged").select(F.col("node").alias("label"), F.col("label").alias("top"))
+        everyone = labels.union(merged.select(F.col("label").alias("doc"), "label").join(labels, "doc", "left_anti"))
+        labels = store(everyone.join(merged, "label", "left").select("doc", F.coalesce("top", "label").alias("label")), "all-labels")
+    named = store(texts.select("content", "doc").join(labels, "doc", "left").select("content", F.coalesce("label", "doc").alias("doc")), "named")
     return every.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("content")).alias("content")).join(named, "content", "left").select(
         "doc_id", F.coalesce("doc", "doc_id").alias("class_id"))
 

@@ -83,6 +83,15 @@ def test_near_copies_within_a_template_family(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copies(rows).collect()} == {i: i - i % 2 for i in range(300)}
 
 
+def test_weighted_near_copies(spark):
+    """Made-up texts with the same shingles: only in the first two does each occur about as often."""
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = [" ".join([passage] * 9), " ".join([passage] * 10), " ".join([passage] * 2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = lambda counted: {r.doc_id: r.class_id for r in near_copies.near_copies(rows, counted=counted).collect()}
+    assert classes(False) == {0: 0, 1: 0, 2: 0} and classes(True) == {0: 0, 1: 0, 2: 2}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     labels = {r.node: r.label for r in connected(spark.createDataFrame(links, "a long, b long"), new_workspace(spark, "components")).collect()}
