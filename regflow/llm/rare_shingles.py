@@ -32,9 +32,14 @@ def frequencies(sets: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells.astype(np.int32), "n": total[cells]})
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:  # a million rows would be heavy on the driver, the same numbers as bytes are not
+            yield pd.DataFrame({"cells": [batch["cell"].to_numpy("<i4").tobytes()], "counts": [batch["n"].to_numpy("<i8").tobytes()]})
+
     out = np.zeros(CELLS, dtype=np.int64)
-    found = sets.select("shingles").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    found = sets.select("shingles").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    for r in found.mapInPandas(pack, "cells binary, counts binary").collect():
+        out[np.frombuffer(r.cells, "<i4")] = np.frombuffer(r.counts, "<i8")
     return out
 
 
