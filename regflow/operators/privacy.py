@@ -122,7 +122,9 @@ def audit_erasure(
     """
     subjects = requested_subjects(requests)
     counts = changed_rows_per_subject(df, subjects, key, status)
-    order = Window.partitionBy("siren").orderBy("recue_le", "demande_id")
+    # Requests that name no company are dealt by their own id, so that they don't gather in one task.
+    unnamed = F.when(F.col("siren").isNull(), F.col("demande_id"))
+    order = Window.partitionBy("siren", unnamed).orderBy("recue_le", "demande_id")
     firsts = requests.withColumn(
         "_first", F.when(F.col("siren").isNotNull(), F.row_number().over(order) == 1)
     )
