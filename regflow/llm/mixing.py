@@ -41,7 +41,7 @@ def route(patterns: dict[tuple, int], targets: dict, most: int) -> dict[tuple, d
     ``patterns`` maps each set of sources (a tuple) to the size of the documents that belong to
     exactly those. A pattern offers its size ``most`` times; the k-th repetition costs k per
     word, so repetitions spread over patterns before any is repeated more often. Flow is sent
-    along cheapest paths (Bellman-Ford over the residual graph, which has one node for each
+    along cheapest paths (found with a priority queue over the residual graph, which has one node for each
     pattern and source). Returns words taken per pattern and source.
     """
     flow = {p: dict.fromkeys(p, 0) for p in patterns}

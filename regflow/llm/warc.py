@@ -35,7 +35,8 @@ def url_key(url: str | None) -> str:
     except ValueError:  # not an address; it still sorts by its text
         return quote(url, safe="/:?&=%")
     rest = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
-    return f"{','.join(reversed(host.split('.')))}{port}){quote(rest, safe='/:?&=%')}"
+    # The key is one field of an index line, so no part of it may hold white space.
+    return f"{quote(','.join(reversed(host.split('.'))), safe=',:%')}{port}){quote(rest, safe='/:?&=%')}"
 
 
 def record(row, written: str) -> bytes:

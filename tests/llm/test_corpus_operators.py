@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -191,6 +192,15 @@ def test_archives_round_trip_with_revisits(spark):
     assert {i: r.refers_to for i, r in rows.items()} == {1: big + 3, 2: None, 3: big + 3, big + 1: None, big + 3: None}
 
 
+def test_archives_take_any_address(spark):
+    """Made-up addresses with white space and odd characters in every part."""
+    urls = ["http://a b.org/x", "http://a\tb.org:8080/", " http://c.org/ y ", "http://é.org/\n", "//", "http://[::1]/ z", "\u3000", "http://d.org/?q= 1#f g"]
+    assert not any(re.search(r"\s", warc.url_key(u)) for u in urls)
+    pages = spark.createDataFrame([(i, u, u) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rows = warc.read_captures(warc.merge_runs(warc.write_archives(pages, new_workspace(spark, "warc")))).collect()
+    assert {r.page_id: r.payload_digest for r in rows} == {i: hashlib.sha1(u.encode()).hexdigest() for i, u in enumerate(urls)}
+
+
 def test_archives_store_every_payload_of_a_repeated_id(spark):
     a, b, c = ("<p>" + x * 1200 for x in "abc")
     pages = [(1, "http://a.org/", a), (1, "http://a.org/", b), (2, "http://b.org/", a), (3, "http://c.org/", c), (3, "http://c.org/", c), (4, "http://d.org/", c)]
