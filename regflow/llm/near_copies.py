@@ -25,7 +25,9 @@ from regflow.workspace import new_workspace
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share at least one of the bands in 99,997 of 100,000 cases.
 BANDS, ROWS = 20, 4
-SKETCH_SCHEMA = "doc_id long, content long, bands array<long>, shingles binary"
+SKETCH_SCHEMA, SET_SCHEMA = "doc_id long, content long, bands array<long>", "doc_id long, shingles binary"
+#: Cells of the bitmap that tells which documents share a bucket with others.
+ID_BITS = 1 << 26
 
 
 def shingles(texts: Sequence[str | None], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ def registers(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, n: i
 
 
 def sketches(docs: DataFrame, counted: bool) -> DataFrame:
-    """Per document: a hash of its shingle set, one hash for each band, and the shingles as sorted 32-bit hashes."""
+    """Per document: a hash of its shingle set, and one hash for each band."""
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,23 +78,48 @@ def sketches(docs: DataFrame, counted: bool) -> DataFrame:
                 bands = mix((kept.reshape(-1, BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 cut = np.searchsorted(owner, np.arange(len(rows) + 1))
                 whole = span_hashes(found ^ counts.astype(np.uint64) if counted else found, cut[:-1], cut[1:]) if len(found) else np.zeros(len(rows), np.uint64)
-                some = np.diff(cut) > 0
-                entries = found
-                if counted:  # each occurrence is an entry of its own, so that comparing sets compares weights
-                    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                    entries, of = np.repeat(found, counts), np.repeat(owner, counts)
-                    entries = np.where(nth > 0, mix(entries + nth.astype(np.uint64)), entries)
-                    entries, cut = entries[np.lexsort((entries, of))], np.searchsorted(of, np.arange(len(rows) + 1))
-                short = (entries >> np.uint64(32)).astype("<u4")  # in order, as the hashes are
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(), "content": whole.view(np.int64),
-                    "bands": [b if s else None for b, s in zip(bands.view(np.int64), some)],
-                    "shingles": [short[i:j].tobytes() for i, j in zip(cut, cut[1:])],
+                    "bands": [b if s else None for b, s in zip(bands.view(np.int64), np.diff(cut) > 0)],
                 })
 
     return texts_of(docs).mapInPandas(sketch, SKETCH_SCHEMA)
 
 
+def shingle_sets(docs: DataFrame, counted: bool) -> DataFrame:
+    """Per document its shingles as sorted 32-bit hashes. With ``counted`` each occurrence is an entry of its own, so that comparing sets compares weights."""
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                rows = batch.iloc[part]
+                entries, owner, counts = shingles(rows["text"].tolist())
+                if counted:
+                    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                    entries, owner = np.repeat(entries, counts), np.repeat(owner, counts)
+                    entries = np.where(nth > 0, mix(entries + nth.astype(np.uint64)), entries)
+                    entries = entries[np.lexsort((entries, owner))]
+                cut = np.searchsorted(owner, np.arange(len(rows) + 1))
+                short = (entries >> np.uint64(32)).astype("<u4")  # in order, as the hashes are
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "shingles": [short[i:j].tobytes() for i, j in zip(cut, cut[1:])]})
+
+    return texts_of(docs).mapInPandas(collect, SET_SCHEMA)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``, without sending the texts of most others over the network.
+
+    A bitmap of hashed ids, 8 MB at any size of the corpus, goes to all tasks first. What passes it is joined exactly.
+    """
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
+    maps = ids.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("_bits"))
+    at = F.bitmap_bit_position(cell).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    likely = texts_of(docs).withColumn("_part", F.bitmap_bucket_number(cell)).join(F.broadcast(maps), "_part").where(F.getbit(byte, at % 8) == 1)
+    return likely.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+
+
 @F.pandas_udf(DoubleType())
 def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of common entries of two sorted sets of 32-bit numbers."""
@@ -114,6 +141,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
 
     In each bucket, one text is compared with all others. That brings large classes together cheaply. Pairs of
     different classes that share a bucket but were not compared are then found by their rare shingles, all of them.
+    Only documents that share a bucket are compared, so ``docs`` is read a second time for their shingles.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "near-copies")
 
@@ -127,7 +155,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, counted: bool =
     banded = texts.select("doc", F.explode("bands").alias("bucket"))
     centres = store(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc", F.xxhash64("doc", "bucket")).alias("centre")).where("n > 1"), "centres")
     buckets = store(banded.join(centres, "bucket"), "buckets")
-    compared = store(every.select("doc_id", "shingles").join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared")
+    compared = store(shingle_sets(with_ids(docs, buckets.select(F.col("doc").alias("doc_id")).distinct()), counted), "compared")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))

@@ -71,18 +71,22 @@ def pairs_between_classes(sets: DataFrame, similarity: float, folder: str) -> Da
     With ``n`` common entries of ``size`` and ``size'``, similarity s needs n (1 + s) >= s (size + size'). At the first
     common entry n is at most the rest of either set. So the smaller set has that entry further in front (``early``).
     Members of the class that most sets with an entry belong to are never paired with each other.
+    Entries that the same sets have (``group``) lead to the same pairs, so they are joined once, as far in front as any of them.
     """
     spark = sets.sparkSession
     fronts(sets, similarity).write.parquet(f"{folder}/fronts")
     rows = spark.read.parquet(f"{folder}/fronts")
     early = F.col("rest") * (1 + similarity) >= 2 * similarity * F.col("size") - SLACK
-    classes = rows.groupBy("entry", "label").agg(F.count(F.lit(1)).alias("n"), F.max(early).alias("early"))
-    classes.groupBy("entry").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("k"), F.max("early").alias("early")).where(
-        "k > 1 and early").select("entry", "main").write.parquet(f"{folder}/entries")
-    rows.join(spark.read.parquet(f"{folder}/entries"), "entry").withColumn("in_main", F.col("label") == F.col("main")).drop("main").write.parquet(f"{folder}/shared")
+    classes = rows.groupBy("entry", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.max(early).alias("early"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
+    entries = classes.groupBy("entry").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("k"), F.max("early").alias("early"), F.bit_xor("docs").alias("docs"))
+    entries.where("k > 1 and early").select("entry", "main", F.xxhash64("docs", "main").alias("group")).write.parquet(f"{folder}/entries")
+    rows.join(spark.read.parquet(f"{folder}/entries"), "entry").groupBy(
+        "group", "doc", "label", "size", (F.col("label") == F.col("main")).alias("in_main")).agg(F.max("rest").alias("rest")).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     partners = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    small = shared.where(early).select("entry", F.explode(partners).alias("in_main"), *[F.col(c).alias(f"{c}_") for c in ("doc", "label", "size", "rest")])
+    small = shared.where(early).select("group", F.explode(partners).alias("in_main"), *[F.col(c).alias(f"{c}_") for c in ("doc", "label", "size", "rest")])
     reach = F.least("rest", "rest_") * (1 + similarity) >= similarity * (F.col("size") + F.col("size_")) - SLACK
-    found = small.join(shared, ["entry", "in_main"]).where((F.col("label") != F.col("label_")) & (F.col("size_") <= F.col("size")) & reach)
+    found = small.join(shared, ["group", "in_main"]).where((F.col("label") != F.col("label_")) & (F.col("size_") <= F.col("size")) & reach)
     return found.select(F.least("doc", "doc_").alias("a"), F.greatest("doc", "doc_").alias("b")).distinct()
