@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that reads a folder of the register's tables."""
-    from regflow.plans import deliveries, facts, governance, history, mart, monitoring, profiles, quality, staging
+    from regflow.plans import deliveries, facts, governance, history, mart, monitoring, profiles, quality, staging, upkeep
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (staging, mart, facts, history, deliveries, quality, profiles, monitoring, governance):
+    for module in (staging, mart, upkeep, facts, history, deliveries, quality, profiles, monitoring, governance):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out
