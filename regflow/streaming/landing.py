@@ -28,18 +28,28 @@ from regflow.sources.tables import overwrite_partitions, table_exists
 SKIPPED_SCHEMA = "path string, fichier string, size_bytes long, reason string, batch_id long"
 # The binaryFile source's fixed schema; only ``path`` is selected, so contents are not read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+BATCH_BYTES = 1 << 30
 
 
 def file_name_of(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def landing_paths(spark: SparkSession, landing_dir: str, max_files: int) -> DataFrame:
+def batch_limit(max_files: int | None) -> dict[str, str]:
+    """Reader options that bound a micro-batch: by the size of its files, or by their number if one is given.
+
+    Every batch has the fixed cost of several Spark jobs. Bounded by size, a stream that finds thousands of small
+    files takes them together, and its batches grow in number with the data only.
+    """
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+
+
+def landing_paths(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream of newly arrived file paths in the landing folder."""
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
+        .options(**batch_limit(max_files))
         .load(landing_dir)
         .select("path")
     )
@@ -76,17 +86,17 @@ def ingest_new_files(
     quarantine_path: str,
     skipped_path: str,
     checkpoint: str,
-    max_files_per_batch: int = 16,
+    max_files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the landing-folder stream; each file is loaded once, also across restarts.
 
     ``available_now`` processes what has arrived and stops; otherwise the stream
-    polls at ``processing_time``.
+    polls at ``processing_time``. A batch takes files of 1 GB in all, or ``max_files_per_batch`` files.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds at most max_files_per_batch paths.
+        # Only paths are collected, those of one micro-batch.
         paths = sorted(r.path for r in df.collect())
         if paths:
             load_files(spark, paths, raw_path, quarantine_path, skipped_path, batch_id)

@@ -96,3 +96,11 @@ def test_planned_batch_is_repeated_after_a_stop(spark, folders, monkeypatch, ste
     assert raw_rows(spark, folders) == {"a.parquet": 3, "d.parquet": 5}
     assert spark.read.parquet(folders[2]).count() == 4
     assert landing.read_skipped(spark, folders[3]).count() == 1
+
+
+def test_small_files_share_a_batch_and_stay_whole(spark, folders):
+    put(folders, {f"{i:02d}.parquet": delivery(f"{i:09d}", 20) for i in range(20)})
+    query = landing.ingest_new_files(spark, *folders)
+    landing.run_until_idle(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [20]
+    assert raw_rows(spark, folders) == {f"{i:02d}.parquet": 20 for i in range(20)}
