@@ -29,6 +29,8 @@ from regflow.sources.tables import append_partitions, finish_rewrites, overwrite
 
 
 LAYOUT_FILE = "_layout.json"
+#: A bucket of a delivery should hold about this many bytes; smaller ones cost more files than they save reading.
+BUCKET_BYTES = 4 << 20
 
 
 def subject_bucket(c: Column | str = "SIREN", buckets: int = SUBJECT_BUCKETS) -> Column:
@@ -83,20 +85,25 @@ def write_raw(rows: DataFrame, path: str, buckets: int = SUBJECT_BUCKETS) -> Non
     _record_layout(spark, path, buckets)
 
 
-def _table_buckets(spark: SparkSession, path: str) -> int:
-    """The table's bucket count; a table created by a load gets the default and records it."""
+def buckets_for(delivery_bytes: float) -> int:
+    """The bucket count that suits deliveries of this size: one for small files, so that each stays one file."""
+    return max(1, min(SUBJECT_BUCKETS, round(delivery_bytes / BUCKET_BYTES)))
+
+
+def _table_buckets(spark: SparkSession, path: str, new: int = SUBJECT_BUCKETS) -> int:
+    """The table's bucket count; a table created by a load gets the count ``new`` and records it."""
     count = bucket_count(spark, path)
     if count is None:
-        count = SUBJECT_BUCKETS
+        count = new
         fs, root = _fs_path(spark, path)
         fs.mkdirs(root)
         _record_layout(spark, path, count)
     return count
 
 
-def replace_raw_files(rows: DataFrame, path: str) -> None:
+def replace_raw_files(rows: DataFrame, path: str, new_table_buckets: int = SUBJECT_BUCKETS) -> None:
     """Load delivery files: replace the partitions of the files present in ``rows``."""
-    buckets = _table_buckets(rows.sparkSession, path)
+    buckets = _table_buckets(rows.sparkSession, path, new_table_buckets)
     finish_rewrites(rows.sparkSession, path, RAW_PARTITIONS)
     overwrite_partitions(_stored(rows, buckets), path, RAW_PARTITIONS)
 

@@ -145,6 +145,7 @@ class FilesLoad:
     accepted: DataFrame | None
     rejected: DataFrame | None
     unreadable: list[InspectedFile]
+    mean_bytes: float
 
 
 def load_files_skip_errors(
@@ -168,4 +169,5 @@ def load_files_skip_errors(
         loaded = load_by_name(spark.read.schema(schema).parquet(*group), table_schema, F.col("_metadata.file_name"), file_column)
         accepted = loaded.accepted if accepted is None else accepted.unionByName(loaded.accepted)
         rejected = loaded.rejected if rejected is None else rejected.unionByName(loaded.rejected)
-    return FilesLoad(accepted, rejected, [f for f in files if f.reason])
+    sizes = [f.size_bytes for f in files if f.reason is None]
+    return FilesLoad(accepted, rejected, [f for f in files if f.reason], sum(sizes) / max(1, len(sizes)))

@@ -60,7 +60,7 @@ def load_files(spark: SparkSession, paths: list[str], raw_path: str, quarantine_
     """Load the given delivery files into the raw table by name (one micro-batch)."""
     loaded = load_files_skip_errors(spark, paths, RAW_SCHEMA)
     if loaded.accepted is not None:
-        raw_table.replace_raw_files(loaded.accepted, raw_path)
+        raw_table.replace_raw_files(loaded.accepted, raw_path, raw_table.buckets_for(loaded.mean_bytes))
         overwrite_partitions(loaded.rejected, quarantine_path, ["fichier"])
     record_skipped(spark, loaded.unreadable, skipped_path, batch_id)
 

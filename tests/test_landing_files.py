@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from regflow.register import raw_table
 from regflow.sources.integrity import fault_of, inspect_files
 from regflow.streaming import landing
 from regflow.workspace import new_workspace
@@ -104,3 +105,11 @@ def test_small_files_share_a_batch_and_stay_whole(spark, folders):
     landing.run_until_idle(query)
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [20]
     assert raw_rows(spark, folders) == {f"{i:02d}.parquet": 20 for i in range(20)}
+
+
+def test_buckets_follow_the_size_of_deliveries(spark, folders):
+    assert [raw_table.buckets_for(n << 20) for n in (0, 1, 32, 5000)] == [1, 1, 8, 16]
+    put(folders, {"a.parquet": delivery("000000001"), "b.parquet": delivery("000000002")})
+    run(spark, folders)
+    assert raw_table.bucket_count(spark, folders[1]) == 1
+    assert os.listdir(f"{folders[1]}/FICHIER=a.parquet") == ["siren_bucket=0"]
