@@ -31,6 +31,7 @@ from regflow.register.schemas import (
     SUBJECT_BUCKET,
 )
 from regflow.sources.tables import append_partitions, finish_rewrites, table_exists
+from regflow.streaming.landing import batch_limit
 
 STREAM_AUDIT_SCHEMA = T.StructType(
     [T.StructField("demande_id", T.LongType(), True)]
@@ -76,12 +77,15 @@ def handle_requests(
 
 def erase_request_stream(
     spark: SparkSession, requests_dir: str, raw_path: str, audit_path: str, prior_log: DataFrame,
-    checkpoint: str, user: str = "svc_erasure", max_files_per_batch: int = 1, available_now: bool = True,
+    checkpoint: str, user: str = "svc_erasure", max_files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream of erasure requests arriving as Parquet files in ``requests_dir``."""
+    """Start the stream of erasure requests arriving as Parquet files in ``requests_dir``.
+
+    Requests that wait together are handled together, so that the raw table is rewritten once for all of them.
+    """
     requests = (
         spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_batch)
+        .options(**batch_limit(max_files_per_batch))
         .parquet(requests_dir)
     )
 

@@ -224,6 +224,22 @@ def test_erasure_stream_logs_each_request_once_across_restart(spark):
     assert all(r.STATUT_DIFFUSION == "P" and r.CODE_POSTAL == "[EFFACE]" for r in erased)
 
 
+def test_waiting_requests_are_erased_together(spark):
+    ws = new_workspace(spark, "test_waiting_requests")
+    rows = [_raw_row(f"00000000{i}", "00001", 2025, 9, FICHIER="etab_202509_lot000.parquet") for i in range(4)]
+    raw_table.write_raw(_frame(spark, rows), f"{ws}/raw")
+    os.makedirs(f"{ws}/requests")
+    for i in (3, 2, 1, 0, 3):
+        name = f"{ws}/requests/r{len(os.listdir(f'{ws}/requests'))}.parquet"
+        request = {"demande_id": 10 + len(os.listdir(f"{ws}/requests")), "siren": f"00000000{i}", "recue_le": dt.datetime(2026, 1, 1 + i)}
+        _write_file(name, [request], pa.schema([("demande_id", pa.int64()), ("siren", pa.string()), ("recue_le", pa.timestamp("us"))]))
+    prior = spark.createDataFrame([(7,)], "log_id long")
+    landing.run_until_idle(erasure.erase_request_stream(spark, f"{ws}/requests", f"{ws}/raw", f"{ws}/audit", prior, f"{ws}/ckpt"))
+    log = erasure.read_stream_audit(spark, f"{ws}/audit").orderBy("log_id").collect()
+    assert [(r.demande_id, r.log_id, r.nb_lignes_modifiees) for r in log] == [(13, 8, 1), (12, 9, 1), (11, 10, 1), (10, 11, 1), (14, 12, 0)]
+    assert {r.batch_id for r in log} == {0}
+
+
 def test_replay_equals_full_refresh_when_months_arrive_whole_and_in_order(spark):
     rows = []
     for i, (y, m) in enumerate(((2025, 9), (2025, 10), (2025, 12), (2026, 1))):
