@@ -1,6 +1,6 @@
 """Streaming volume monitor: after each delivery, the volume measures of raw so far.
 
-Each micro-batch computes the measures of its own deliveries (one small
+Deliveries that wait together share a micro-batch, which computes the measures of its own deliveries (one small
 aggregation per file, partial counts combined map-side) and stores them per
 delivery; running totals are then formed over the per-delivery table, in file
 name order, which is the order deliveries arrive in (names carry the delivery
@@ -74,13 +74,13 @@ def monitor_deliveries(
         overwrite_partitions(totals.checkpoint(eager=True), output_path, ["fichier"])
 
     return (
-        landing_paths(spark, landing_dir, 1)
+        landing_paths(spark, landing_dir)
         .writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     ) if available_now else (
-        landing_paths(spark, landing_dir, 1)
+        landing_paths(spark, landing_dir)
         .writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .start()
