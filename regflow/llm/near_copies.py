@@ -107,9 +107,9 @@ def shingle_sets(docs: DataFrame, counted: bool) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, without sending the texts of most others over the network.
+    """The documents whose ``doc_id`` is in ``ids``, and a few others, without sending any text over the network.
 
-    A bitmap of hashed ids, 8 MB at any size of the corpus, goes to all tasks first. What passes it is joined exactly.
+    A bitmap of hashed ids, 8 MB at any size of the corpus, goes to all tasks. Others pass it if their hash is that of an id.
     """
     cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
     maps = ids.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("_part")).agg(
@@ -117,7 +117,7 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     at = F.bitmap_bit_position(cell).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
     likely = texts_of(docs).withColumn("_part", F.bitmap_bucket_number(cell)).join(F.broadcast(maps), "_part").where(F.getbit(byte, at % 8) == 1)
-    return likely.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return likely.select("doc_id", "text")
 
 
 @F.pandas_udf(DoubleType())

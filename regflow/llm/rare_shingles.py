@@ -20,6 +20,8 @@ CELLS = 1 << 20
 FRONT_SCHEMA = "doc long, label long, size int, entry int, rest int"
 #: Keeps rounding from excluding a pair that is exactly as similar as asked for.
 SLACK = 1e-6
+#: Bits of the summary by which two sets are compared before they are verified.
+PARITY_BITS = 512
 
 
 def frequencies(sets: DataFrame) -> np.ndarray:
@@ -65,6 +67,20 @@ def fronts(sets: DataFrame, similarity: float) -> DataFrame:
     return sets.select("doc", "label", "shingles").mapInPandas(first, FRONT_SCHEMA)
 
 
+def parities(sets: DataFrame) -> DataFrame:
+    """Per set (``doc``) a summary ``bits``: each bit tells whether the number of entries that fall on it is odd.
+
+    An entry that only one of two sets has changes one bit, so the summaries differ in no more bits than the sets in entries.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            odd = [np.bincount(np.unique(np.frombuffer(entries, "<u4")) % PARITY_BITS, minlength=PARITY_BITS) % 2 for entries in batch["shingles"]]
+            yield pd.DataFrame({"doc": batch["doc"], "bits": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]})
+
+    return sets.select("doc", "shingles").mapInPandas(summarize, "doc long, bits array<long>")
+
+
 def pairs_between_classes(sets: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Pairs ``a < b`` to verify: every pair of sets (``doc, label, shingles``) with different labels that can reach ``similarity``.
 
@@ -72,6 +88,7 @@ def pairs_between_classes(sets: DataFrame, similarity: float, folder: str) -> Da
     common entry n is at most the rest of either set. So the smaller set has that entry further in front (``early``).
     Members of the class that most sets with an entry belong to are never paired with each other.
     Entries that the same sets have (``group``) lead to the same pairs, so they are joined once, as far in front as any of them.
+    Texts of one template share many entries without being similar; pairs whose summaries (``parities``) differ too much are left out.
     """
     spark = sets.sparkSession
     fronts(sets, similarity).write.parquet(f"{folder}/fronts")
@@ -83,10 +100,13 @@ def pairs_between_classes(sets: DataFrame, similarity: float, folder: str) -> Da
         F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("k"), F.max("early").alias("early"), F.bit_xor("docs").alias("docs"))
     entries.where("k > 1 and early").select("entry", "main", F.xxhash64("docs", "main").alias("group")).write.parquet(f"{folder}/entries")
     rows.join(spark.read.parquet(f"{folder}/entries"), "entry").groupBy(
-        "group", "doc", "label", "size", (F.col("label") == F.col("main")).alias("in_main")).agg(F.max("rest").alias("rest")).write.parquet(f"{folder}/shared")
+        "group", "doc", "label", "size", (F.col("label") == F.col("main")).alias("in_main")).agg(
+        F.max("rest").alias("rest")).join(parities(sets), "doc").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     partners = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    small = shared.where(early).select("group", F.explode(partners).alias("in_main"), *[F.col(c).alias(f"{c}_") for c in ("doc", "label", "size", "rest")])
+    small = shared.where(early).select("group", F.explode(partners).alias("in_main"), *[F.col(c).alias(f"{c}_") for c in ("doc", "label", "size", "rest", "bits")])
     reach = F.least("rest", "rest_") * (1 + similarity) >= similarity * (F.col("size") + F.col("size_")) - SLACK
-    found = small.join(shared, ["group", "in_main"]).where((F.col("label") != F.col("label_")) & (F.col("size_") <= F.col("size")) & reach)
+    apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_")[i])) for i in range(PARITY_BITS // 64))
+    close = apart * (1 + similarity) <= (1 - similarity) * (F.col("size") + F.col("size_")) + SLACK
+    found = small.join(shared, ["group", "in_main"]).where((F.col("label") != F.col("label_")) & (F.col("size_") <= F.col("size")) & reach & close)
     return found.select(F.least("doc", "doc_").alias("a"), F.greatest("doc", "doc_").alias("b")).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regflow.llm import (classifier, context_tree, fingerprints, mixing, near_copies, nearest, packing, repeats, scoring, sequences, tokens, warc)
 from regflow.llm.components import connected
+from regflow.llm.rare_shingles import pairs_between_classes
 from regflow.workspace import new_workspace
 
 SCHEMA = "doc_id long, text string, source string, _chunk string"
@@ -84,6 +85,33 @@ def test_near_copies_within_a_template_family(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copies(rows).collect()} == {i: i - i % 2 for i in range(300)}
 
 
+def test_texts_of_one_template_are_paired_only_if_similar(spark, tmp_path):
+    """Made-up sets from one template, each with 14 entries of its own; every tenth differs from the one before in two entries."""
+    rng = np.random.default_rng(5)
+    template, sets = rng.integers(0, 2**32, 146, dtype="<u4"), []
+    for i in range(200):
+        entries = (sets[-1] if i % 10 == 9 else template).copy()
+        entries[rng.choice(146, 2 if i % 10 == 9 else 14, replace=False)] = rng.integers(0, 2**32, 2 if i % 10 == 9 else 14, dtype="<u4")
+        sets.append(entries)
+    alike = lambda a, b: (n := len(np.intersect1d(a, b))) / (len(a) + len(b) - n)
+    want = {(i, j) for j in range(200) for i in range(j) if alike(sets[i], sets[j]) >= 0.8}
+    rows = spark.createDataFrame([(i, i, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)], "doc long, label long, shingles binary")
+    got = {(r.a, r.b) for r in pairs_between_classes(rows, 0.8, str(tmp_path)).collect()}
+    assert len(want) >= 20 and want <= got and len(got) < 100
+
+
+def test_texts_are_not_shuffled_to_find_those_with_given_ids(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = near_copies.with_ids(docs, docs.where("doc_id % 7 = 0").select("doc_id"))
+        assert {r.doc_id for r in found.collect()} == set(range(0, 1000, 7))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_weighted_near_copies(spark):
     """Made-up texts with the same shingles: only in the first two does each occur about as often."""
     passage = " ".join(f"w{i}" for i in range(40))
