@@ -20,14 +20,13 @@ from regflow.llm.components import connected
 from regflow.llm.corpus import texts_of
 from regflow.llm.hashing import mix, slices, span_hashes, word_hashes
 from regflow.llm.rare_shingles import pairs_between_classes
+from regflow.operators.membership import probably_listed
 from regflow.workspace import new_workspace
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share at least one of the bands in 99,997 of 100,000 cases.
 BANDS, ROWS = 20, 4
 SKETCH_SCHEMA, SET_SCHEMA = "doc_id long, content long, bands array<long>", "doc_id long, shingles binary"
-#: Cells of the bitmap that tells which documents share a bucket with others.
-ID_BITS = 1 << 26
 
 
 def shingles(texts: Sequence[str | None], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,17 +106,9 @@ def shingle_sets(docs: DataFrame, counted: bool) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, and a few others, without sending any text over the network.
-
-    A bitmap of hashed ids, 8 MB at any size of the corpus, goes to all tasks. Others pass it if their hash is that of an id.
-    """
-    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
-    maps = ids.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("_part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("_bits"))
-    at = F.bitmap_bit_position(cell).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    likely = texts_of(docs).withColumn("_part", F.bitmap_bucket_number(cell)).join(F.broadcast(maps), "_part").where(F.getbit(byte, at % 8) == 1)
-    return likely.select("doc_id", "text")
+    """The documents whose ``doc_id`` is in ``ids``, and a few others, without sending any text over the network."""
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    return probably_listed(texts_of(docs), key, ids.select(key))
 
 
 @F.pandas_udf(DoubleType())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.columns import ERASED, epoch_micros_to_date, month_label, rounded_percent
+from regflow.operators.membership import probably_listed
 from regflow.operators.profiling import null_cohorts as cohorts
 from regflow.operators.profiling import null_profile as profile
 from regflow.operators.profiling import share_by_cause
@@ -200,8 +201,8 @@ def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishment-months staged more than once, with distinct versions and files.
 
-    Repeated keys are found by shuffling the keys alone; only their rows are then
-    compared in full.
+    Repeated keys are found by shuffling the keys alone. Only their rows, and the few that
+    a bitmap of the keys can't tell from them, are then compared in full.
     """
     raw_keys = ["SIREN", "NIC", "ANNEE", "MOIS"]
     keys = ["k_" + k for k in raw_keys]
@@ -209,18 +210,13 @@ def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(k).alias("k_" + k) for k in raw_keys], F.col("FICHIER").alias("k_file"),
         *models.staging_projection(),
     )
-    dup = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    side = dup.select(*[F.col(k).alias("d_" + k) for k in keys], "copies")
-    cond = None
-    for k in keys:
-        term = rows[k].eqNullSafe(side["d_" + k])
-        cond = term if cond is None else cond & term
-    hit = rows.join(side, cond, "inner")
-    return hit.groupBy(*keys).agg(
-        F.first("copies").alias("copies"),
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    likely = probably_listed(rows, F.xxhash64(*keys), repeated.select(F.xxhash64(*keys)))
+    return likely.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*[F.col(c) for c in STAGING_COLUMNS])).alias("versions"),
         F.count_distinct("k_file").alias("files"),
-    ).select(
+    ).where(F.col("copies") > 1).select(
         F.col("k_SIREN").alias("siren"), F.col("k_NIC").alias("nic"),
         F.col("k_ANNEE").cast("int").alias("annee_snapshot"),
         F.col("k_MOIS").cast("int").alias("mois_snapshot"),

@@ -32,3 +32,14 @@ def test_profile_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES)
 def test_profile_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(getattr(profiles, job)(spark, odd_dir), getattr(profiles, sql), odd_dir)
+
+
+def test_duplicate_keys_are_found_without_joining_all_rows(spark, odd_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = profiles.staging_duplicate_keys(spark, odd_dir)
+        assert_matches_sql(found, profiles.STAGING_DUPLICATE_KEYS_SQL, odd_dir)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
