@@ -124,7 +124,7 @@ def incremental_load(
     mode, stored = "incremental", stored_schema(spark, path, partition_col)
     if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in frame.schema}:
         old = read_partitioned(spark, path, stored)
-        rewrite_partitions(sync_columns(old, frame.schema), path, [partition_col])
+        rewrite_partitions(sync_columns(old, frame.schema), path, [partition_col], together=True)
         mode = "schema_change"
     overwrite_partitions(newer_than(frame, partition_col, threshold), path, [partition_col])
     return LoadResult(mode, threshold)

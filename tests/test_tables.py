@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow.functions.columns import timestamp_ntz
+from regflow.operators.incremental import incremental_load
 from regflow.plans import monitoring
 from regflow.plans.staging import raw
 from regflow.register.schemas import AUDIT_LOG_SCHEMA, MONITOR_SCHEMA
+from regflow.sources import tables
 from regflow.sources.tables import append_rows, table_exists
 from regflow.workspace import new_workspace
 
@@ -42,3 +44,14 @@ def test_two_snapshots_in_a_day_give_two_rows(spark, sf0001):
     rows = spark.read.schema(MONITOR_SCHEMA).parquet(history).collect()
     assert len(rows) == 2 and {r.check_date for r in rows} == {day}
     assert rows[0].total_rows == rows[1].total_rows > 0
+
+
+def test_new_columns_do_not_shuffle_the_stored_rows(spark, monkeypatch):
+    path, sizes, gather = new_workspace(spark, "test_columns") + "/t", [], tables.gathered
+    months = lambda n, more: spark.range(n * 100).selectExpr("id", f"concat('2025-0', 1 + id % {n}) AS month", *more)
+    incremental_load(spark, months(3, []), path, "month")
+    monkeypatch.setattr(tables, "gathered", lambda df, by: sizes.append(df.count()) or gather(df, by))
+    assert incremental_load(spark, months(4, ["'x' AS added"]), path, "month").mode == "schema_change"
+    assert sizes == [100]
+    assert {(r.month, r.added): r["count"] for r in spark.read.parquet(path).groupBy("month", "added").count().collect()} == {
+        ("2025-01", None): 100, ("2025-02", None): 100, ("2025-03", None): 100, ("2025-04", "x"): 100}
