@@ -18,7 +18,7 @@ from regflow.operators.incremental import incremental_load, read_partitioned, re
 from regflow.plans.staging import STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw
 from regflow.register import models
 from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA
-from regflow.sources.tables import write_table
+from regflow.sources.tables import gathered, write_table
 from regflow.workspace import new_workspace
 
 # Load time of the nightly build the fact jobs stand for (06:00 UTC).
@@ -83,9 +83,11 @@ def write_full_refresh(spark: SparkSession, raw_rows: DataFrame, path: str) -> N
     """Replace the whole fact table with the facts of ``raw_rows``.
 
     Rows of a month are brought together before writing, and large months are split
-    by size, so the number of files follows the data and not the number of tasks.
+    by size, so the number of files follows the data and not the number of tasks. Hashed keys
+    hardly compress, so they are added after that.
     """
-    write_table(facts_of(raw_rows), path, [FACT_PARTITION])
+    rows = gathered(models.stage_establishments(raw_rows), ["annee_snapshot", "mois_snapshot"])
+    write_table(models.establishment_facts(rows, LOADED_AT), path, [FACT_PARTITION], together=True)
 
 
 def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
