@@ -125,3 +125,17 @@ def test_known_key(spark):
     df = spark.createDataFrame([("000000001", "01", 2021, 1)], "s string, n string, y int, m int")
     row = df.select(surrogate_key("s", "n", month_label("y", "m")).alias("k")).first()
     assert row.k == "04911edd4c14c1b1b24939e923d87f15"
+
+
+def test_each_run_reads_only_the_files_that_came_since_the_last(spark, sf0001):
+    from regflow.plans.facts import delivered_by_month, file_month
+    from regflow.plans.staging import raw
+
+    months = list(delivered_by_month(raw(spark, sf0001)))
+    assert len(months) > 2
+    month, so_far, arrived = months[1]
+    assert [r[0] for r in arrived.select(file_month()).distinct().collect()] == [month]
+    assert {r[0] for r in so_far.select(file_month()).distinct().collect()} == {months[0][0], month}
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(arrived._jdf.queryExecution(), "formatted")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert f"(FICHIER,etab_{month}" in pushed.replace("[", "").replace(" ", "")
