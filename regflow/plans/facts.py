@@ -166,7 +166,9 @@ def reprocess_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the incremental fact's partitions from 2026-06 on out of all raw rows."""
     path = f"{new_workspace(spark, 'fact_reprocess')}/fct_etablissements"
     replay_deliveries(spark, raw(spark, data_dir), path)
-    reprocess_from(spark, facts_of(raw(spark, data_dir)), path, FACT_PARTITION, REPROCESS_FROM)
+    year, month = REPROCESS_FROM.split("-")
+    rows = raw(spark, data_dir).where(may_be_newer(f"{year}-{int(month) - 1:02d}"))
+    reprocess_from(spark, facts_of(rows), path, FACT_PARTITION, REPROCESS_FROM)
     return read_fact(spark, path)
 
 
