@@ -27,6 +27,8 @@ OPTED_OUT = "P"
 RAW_REPLACEMENTS = {"CODE_POSTAL": ERASED, "DENOMINATION_UNITE_LEGALE": ERASED}
 FACT_REPLACEMENTS = {"code_postal": ERASED, "denomination": ERASED}
 ERASURE_ACTION = "ANONYMISATION"
+#: A list of this many subjects takes some 50 MB in each executor.
+SENT_SUBJECTS = 500_000
 
 
 def requested_subjects(requests: DataFrame, subject: str = "siren") -> DataFrame:
@@ -34,6 +36,15 @@ def requested_subjects(requests: DataFrame, subject: str = "siren") -> DataFrame
     return requests.where(F.col(subject).isNotNull()).select(F.col(subject).alias("_subject")).distinct()
 
 
+def sent_if_few(subjects: DataFrame) -> tuple[DataFrame, bool]:
+    """``subjects``, to be sent to every task if they are few, and whether they are.
+
+    Marking the rows of a stored table then moves none of them, so the rows of each partition stay together.
+    """
+    few = subjects.limit(SENT_SUBJECTS + 1).count() <= SENT_SUBJECTS
+    return (F.broadcast(subjects) if few else subjects), few
+
+
 def erasable(status: str, include_null_status: bool = False) -> Column:
     """Rows an erasure changes: a status that is neither NULL nor already opted out.
 
@@ -82,20 +93,21 @@ def erase_subjects(
 
 
 def rewrite_touched_partitions(
-    erased: DataFrame, path: str, partition_cols: str | Sequence[str], columns: Sequence[str]
+    erased: DataFrame, path: str, partition_cols: str | Sequence[str], columns: Sequence[str], together: bool = False
 ) -> None:
     """Rewrite only the partitions of the table at ``path`` holding rows an erasure changed.
 
     ``erased`` is the output of ``erase_subjects`` over (a partition-pruned part of)
     that table. The touched partitions are one row per partition, a set bounded by
-    the table's partition count, so broadcasting them is safe.
+    the table's partition count, so broadcasting them is safe. With ``together``,
+    the rows were erased where they are stored (see ``sent_if_few``), and none is shuffled.
     """
     from regflow.sources.tables import rewrite_partitions
 
     parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     touched = erased.where("_changed").select(*parts).distinct()
     rewritten = erased.join(F.broadcast(touched), parts, "left_semi").select(*columns)
-    rewrite_partitions(rewritten, path, parts)
+    rewrite_partitions(rewritten, path, parts, together)
 
 
 def changed_rows_per_subject(

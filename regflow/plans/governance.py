@@ -84,8 +84,9 @@ def erase_raw_table(
         audit = privacy.audit_erasure(scope, requests, base, now, user)
         append_rows(audit.select(*AUDIT_LOG_COLUMNS, "demande_id", "message"), audit_path,
                     _audit_with_request_schema())
-    erased = privacy.erase_subjects(scope, subjects)
-    privacy.rewrite_touched_partitions(erased, path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames())
+    listed, together = privacy.sent_if_few(subjects)
+    erased = privacy.erase_subjects(scope, listed)
+    privacy.rewrite_touched_partitions(erased, path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames(), together)
 
 
 def _audit_with_request_schema():

@@ -71,8 +71,9 @@ def handle_requests(
         audit = privacy.audit_erasure(scope, new, base, _now(), user)
         append_partitions(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), audit_path, ["batch_id"])
     scope = raw_table.read_raw_stored(spark, raw_path).where(F.col(SUBJECT_BUCKET).isin(buckets))
-    erased = privacy.erase_subjects(scope, subjects)
-    privacy.rewrite_touched_partitions(erased, raw_path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames())
+    listed, together = privacy.sent_if_few(subjects)
+    erased = privacy.erase_subjects(scope, listed)
+    privacy.rewrite_touched_partitions(erased, raw_path, RAW_PARTITIONS, RAW_STORED_SCHEMA.fieldNames(), together)
 
 
 def erase_request_stream(

@@ -316,3 +316,17 @@ def test_reprocessing_can_empty_a_month(spark):
     # The emptied month is not the newest one loaded.
     incremental_load(spark, spark.createDataFrame([(5, "e", "2025-03")], schema), path, "m")
     assert _months(spark, path)[-1] == (5, "e", "2025-03")
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_erasure_leaves_rows_where_they_are_stored(spark, monkeypatch, few):
+    monkeypatch.setattr(privacy, "SENT_SUBJECTS", 10 if few else 0)
+    monkeypatch.setattr(tables, "gathered", lambda df, by, gather=tables.gathered: moved.append(by) or gather(df, by))
+    path, moved = new_workspace(spark, "test_erase_in_place") + "/raw", []
+    rows = [_raw_row(f"{i:09d}", "00001", 2025, 9, FICHIER="etab_202509_lot000.parquet") for i in range(20)]
+    raw_table.write_raw(_frame(spark, rows), path)
+    moved.clear()
+    governance.erase_raw_table(spark, path, _requests(spark, [(i, f"{i:09d}", dt.datetime(2026, 1, 1)) for i in range(3)]))
+    assert bool(moved) is not few
+    table = raw_table.read_raw(spark, path)
+    assert table.count() == 20 and sorted(r.SIREN for r in table.where("STATUT_DIFFUSION = 'P'").collect()) == [f"{i:09d}" for i in range(3)]
