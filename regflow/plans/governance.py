@@ -165,11 +165,11 @@ def erase_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_fact_table(spark: SparkSession, path: str, requests: DataFrame) -> None:
     finish_rewrites(spark, path, [FACT_PARTITION])
     fact = read_fact(spark, path)
-    subjects = privacy.requested_subjects(requests)
+    subjects, together = privacy.sent_if_few(privacy.requested_subjects(requests))
     erased = privacy.erase_subjects(
         fact, subjects, key="siren", status="statut_diffusion", replacements=privacy.FACT_REPLACEMENTS
     )
-    privacy.rewrite_touched_partitions(erased, path, FACT_PARTITION, FACT_SCHEMA.fieldNames())
+    privacy.rewrite_touched_partitions(erased, path, FACT_PARTITION, FACT_SCHEMA.fieldNames(), together)
 
 
 def erasure_propagation_check(spark: SparkSession, data_dir: str) -> DataFrame:
