@@ -18,12 +18,16 @@ from regflow.operators.profiling import null_cohorts as cohorts
 from regflow.operators.profiling import null_profile as profile
 from regflow.operators.profiling import share_by_cause
 from regflow.plans.facts import file_month
-from regflow.plans.staging import STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw, staged
+from regflow.plans.staging import RAW_TABLE, STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw, staged
 from regflow.register import models
 from regflow.register.schemas import STAGING_COLUMNS
+from regflow.sources.tables import stored_bytes, table_path
 
 COHORT_COLUMNS = ["etat_etablissement", "commune", "code_postal", "est_siege", "statut_diffusion", "est_employeur"]
 MONTH = ["annee_snapshot", "mois_snapshot"]
+#: Stored bytes of the raw table for each task that counts sites; they hold some 400,000 rows.
+SITE_TASK_BYTES = 8 << 20
+SITE_SLOTS = 64
 JOBS = (
     "null_profile", "null_profile_by_month", "null_cohorts", "null_causes_postcode", "staging_rejects_by_cause",
     "monthly_status_counts", "company_site_counts", "head_office_anomalies", "site_state_transitions",
@@ -86,37 +90,44 @@ def monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def company_months(spark: SparkSession, data_dir: str, per_site: dict[str, F.Column], per_company: dict[str, F.Column]) -> DataFrame:
+    """Staged rows summed up per site and then, as sums of ``per_company``, per company and month.
+
+    Nearly every row is a site-month of its own, so counting them takes memory in proportion to a task's rows. Both
+    exchanges therefore deal their rows over more tasks the larger the table is. Sites are dealt in slots of a company,
+    which are summed first, so that a company with very many sites is shared by several tasks.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored_bytes(spark, table_path(data_dir, RAW_TABLE)) // SITE_TASK_BYTES)
+    company = ["siren", *MONTH]
+    slot = F.pmod(F.xxhash64("siret"), F.lit(SITE_SLOTS)).alias("slot")
+    rows = staged(spark, data_dir).select(*company, "siret", slot, "est_siege", "est_employeur", "etat_etablissement")
+    sites = rows.repartition(tasks, *company, "slot").groupBy(*company, "slot", "siret").agg(*[c.alias(n) for n, c in per_site.items()])
+    slots = sites.groupBy(*company, "slot").agg(*[F.sum(c).alias(n) for n, c in per_company.items()])
+    return slots.repartition(tasks, *company).groupBy(*company).agg(*[F.sum(n).cast("long").alias(n) for n in per_company])
+
+
 def company_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and month: rows, distinct sites, head offices, employer and open sites."""
-    per_site = staged(spark, data_dir).groupBy("siren", *MONTH, "siret").agg(
-        F.count(F.lit(1)).alias("n"),
-        _flag(F.col("est_siege")).alias("head"),
-        _flag(F.col("est_employeur") == models.EMPLOYER).alias("emp"),
-        _flag(F.col("etat_etablissement") == models.ACTIVE_STATE).alias("open"),
-    )
-    has_site = F.col("siret").isNotNull()
-    return per_site.groupBy("siren", *MONTH).agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.count("siret").alias("sites"),
-        F.count(F.when(has_site & (F.col("head") == 1), 1)).alias("head_offices"),
-        F.count(F.when(has_site & (F.col("emp") == 1), 1)).alias("employer_sites"),
-        F.count(F.when(has_site & (F.col("open") == 1), 1)).alias("open_sites"),
-    )
+    site = F.col("siret").isNotNull().cast("int")
+    return company_months(spark, data_dir, {
+        "n": F.count(F.lit(1)),
+        "head": _flag(F.col("est_siege")),
+        "emp": _flag(F.col("est_employeur") == models.EMPLOYER),
+        "open": _flag(F.col("etat_etablissement") == models.ACTIVE_STATE),
+    }, {
+        "rows": F.col("n"), "sites": site, "head_offices": site * F.col("head"),
+        "employer_sites": site * F.col("emp"), "open_sites": site * F.col("open"),
+    })
 
 
 def head_office_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-months with a head-office flag whose sites show no or several head offices."""
-    per_site = (
-        staged(spark, data_dir).where(F.col("siren").isNotNull())
-        .groupBy("siren", *MONTH, "siret")
-        .agg(_flag(F.col("est_siege").isNotNull()).alias("flagged"), _flag(F.col("est_siege")).alias("head"))
-    )
-    per_company = per_site.groupBy("siren", *MONTH).agg(
-        F.max("flagged").alias("flagged"),
-        F.count(F.when(F.col("siret").isNotNull() & (F.col("head") == 1), 1)).alias("head_offices"),
-        F.count("siret").alias("sites"),
+    site = F.col("siret").isNotNull().cast("int")
+    per_company = company_months(
+        spark, data_dir, {"flagged": _flag(F.col("est_siege").isNotNull()), "head": _flag(F.col("est_siege"))},
+        {"flagged": F.col("flagged"), "head_offices": site * F.col("head"), "sites": site},
     )
-    return per_company.where((F.col("flagged") == 1) & (F.col("head_offices") != 1)).select(
+    return per_company.where(F.col("siren").isNotNull() & (F.col("flagged") > 0) & (F.col("head_offices") != 1)).select(
         "siren", *MONTH, "head_offices", "sites"
     )
 

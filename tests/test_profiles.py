@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from sql_comparison import assert_matches_sql
 
@@ -43,3 +45,11 @@ def test_duplicate_keys_are_found_without_joining_all_rows(spark, odd_dir):
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_sites_are_counted_by_more_tasks_in_larger_tables(spark, sf001, monkeypatch):
+    monkeypatch.setattr(profiles, "SITE_TASK_BYTES", 10_000)
+    counts = profiles.company_site_counts(spark, sf001)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(counts._jdf.queryExecution(), "simple")
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(siren.*?, ([0-9]+)\)", plan)]
+    assert len(dealt) == 2 and min(dealt) > 50
