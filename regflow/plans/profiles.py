@@ -25,8 +25,8 @@ from regflow.sources.tables import stored_bytes, table_path
 
 COHORT_COLUMNS = ["etat_etablissement", "commune", "code_postal", "est_siege", "statut_diffusion", "est_employeur"]
 MONTH = ["annee_snapshot", "mois_snapshot"]
-#: Stored bytes of the raw table for each task that counts sites; they hold some 400,000 rows.
-SITE_TASK_BYTES = 8 << 20
+#: Stored bytes of the raw table for each task that counts sites; they hold some 200,000 rows.
+SITE_TASK_BYTES = 4 << 20
 SITE_SLOTS = 64
 JOBS = (
     "null_profile", "null_profile_by_month", "null_cohorts", "null_causes_postcode", "staging_rejects_by_cause",

@@ -53,3 +53,8 @@ def test_sites_are_counted_by_more_tasks_in_larger_tables(spark, sf001, monkeypa
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(counts._jdf.queryExecution(), "simple")
     dealt = [int(n) for n in re.findall(r"hashpartitioning\(siren.*?, ([0-9]+)\)", plan)]
     assert len(dealt) == 2 and min(dealt) > 50
+
+
+def test_sites_of_a_large_table_are_counted_in_small_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(profiles, "stored_bytes", lambda *_: 400 << 20)  # some 20 million rows
+    assert profiles.company_site_counts(spark, sf0001).rdd.getNumPartitions() >= 100
