@@ -18,7 +18,7 @@ from regflow.operators.incremental import LoadResult, incremental_load, read_par
 from regflow.plans.staging import STAGED_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw
 from regflow.register import models
 from regflow.register.schemas import FACT_COLUMNS, FACT_PARTITION, FACT_SCHEMA
-from regflow.sources.tables import gathered, write_table
+from regflow.sources.tables import gathered, stored_file, write_table
 from regflow.workspace import new_workspace
 
 # Load time of the nightly build the fact jobs stand for (06:00 UTC).
@@ -104,16 +104,24 @@ def establishment_facts_full_refresh(spark: SparkSession, data_dir: str) -> Data
 def delivered_by_month(raw_rows: DataFrame) -> Iterator[tuple[str, DataFrame, DataFrame]]:
     """Each delivery month in increasing order, with the raw rows delivered up to it and those that came in it.
 
-    The list of delivery files is read on the driver. Their names are compared as stored, so the reader skips
-    row groups of other deliveries.
+    The list of delivery files is read on the driver, with the stored files that hold their rows. Only those are
+    opened for a month, so that Spark deals them over all tasks; among the files of the whole table, a month's
+    would lie in the few tasks that have its part of the table.
     """
-    files: dict[str, list[str]] = {}
-    for month, name in raw_rows.select(file_month(), "FICHIER").distinct().collect():
-        files.setdefault(month, []).append(name)
-    so_far: list[str] = []
-    for month in sorted(files):
-        so_far += files[month]
-        yield month, raw_rows.where(F.col("FICHIER").isin(so_far)), raw_rows.where(F.col("FICHIER").isin(files[month]))
+    path = stored_file(raw_rows)
+    stored = F.lit(None).cast("string") if path is None else path
+    deliveries: dict[str, list[tuple[str, str | None]]] = {}
+    for month, name, file in raw_rows.select(file_month(), "FICHIER", stored).distinct().collect():
+        deliveries.setdefault(month, []).append((name, file))
+
+    def rows_of(came: list[tuple[str, str | None]]) -> DataFrame:
+        rows = raw_rows.where(F.col("FICHIER").isin(sorted({name for name, _ in came})))
+        return rows if path is None else rows.where(path.isin(sorted({file for _, file in came})))
+
+    so_far: list[tuple[str, str | None]] = []
+    for month in sorted(deliveries):
+        so_far += deliveries[month]
+        yield month, rows_of(so_far), rows_of(deliveries[month])
 
 
 def load_deliveries(spark: SparkSession, arrived: DataFrame, path: str, now: dt.datetime) -> LoadResult:

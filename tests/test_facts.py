@@ -139,3 +139,21 @@ def test_each_run_reads_only_the_files_that_came_since_the_last(spark, sf0001):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(arrived._jdf.queryExecution(), "formatted")
     pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
     assert f"(FICHIER,etab_{month}" in pushed.replace("[", "").replace(" ", "")
+
+
+def test_rows_of_a_delivery_are_dealt_over_all_tasks(spark):
+    from pyspark.sql import functions as F
+
+    path = new_workspace(spark, "test_deliveries") + "/raw"
+    for month, rows in (("202501", 4000), ("202502", 2000), ("202503", 1000)):  # four stored files each, the older the larger
+        name = F.lit(f"etab_{month}_lot000.parquet").alias("FICHIER")
+        spark.range(0, rows, 1, 4).select("id", name).write.mode("append").parquet(path)
+    months = list(facts.delivered_by_month(spark.read.parquet(path)))
+    assert [(month, so_far.count(), arrived.count()) for month, so_far, arrived in months] == [
+        ("202501", 4000, 4000), ("202502", 6000, 2000), ("202503", 7000, 1000)]
+    assert [arrived.select(F.spark_partition_id()).distinct().count() for _, _, arrived in months] == [4, 4, 4]
+
+
+def test_deliveries_of_rows_that_are_not_stored(spark):
+    rows = spark.createDataFrame([("etab_202501_a",), ("etab_202502_a",), ("etab_202502_b",)], "FICHIER string")
+    assert [(month, arrived.count()) for month, _, arrived in facts.delivered_by_month(rows)] == [("202501", 1), ("202502", 2)]
