@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from regflow.functions.columns import UNKNOWN_CATEGORY, date_lit, fill_default, year_diff
 from regflow.operators.incremental import read_partitioned
 from regflow.operators.metrics import count_where
-from regflow.plans.facts import file_month
+from regflow.plans.facts import delivered_by_month, file_month
 from regflow.plans.mart import MART_AS_OF
 from regflow.plans.staging import ACTIVE_ROWS_SQL, STAGING_FILTER_SQL, STAGING_SELECT_SQL, raw, staged
 from regflow.register import models
@@ -93,9 +93,8 @@ CHANGES_SCHEMA = T.StructType([T.StructField(c, _MART_TYPES.get(c, T.StringType(
 def commune_mart_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the municipality mart current file month by file month; returns the rows handed on to its readers."""
     folder = new_workspace(spark, "mart_upkeep")
-    rows = raw(spark, data_dir).withColumn("_file_month", file_month())
-    for month in sorted(r[0] for r in rows.select("_file_month").distinct().collect()):
-        apply_delivery(spark, rows.where(F.col("_file_month") == month).drop("_file_month"), month, folder)
+    for month, _, arrived in delivered_by_month(raw(spark, data_dir)):
+        apply_delivery(spark, arrived, month, folder)
     return read_by_file_month(spark, f"{folder}/changes", CHANGES_SCHEMA)
 
 
