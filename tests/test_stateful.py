@@ -294,6 +294,25 @@ def test_broken_off_rewrite_is_finished(spark, monkeypatch):
     assert tables.finish_rewrites(spark, path, ["m"]) == []
 
 
+def test_large_rewrite_is_applied_in_small_tasks(spark, monkeypatch):
+    path = new_workspace(spark, "test_rewrite_tasks") + "/t"
+    ids = spark.range(0, 200_000, 1, 1).select("id", F.md5(F.col("id").cast("string")).alias("v"), F.lit("2025-01").alias("m"))
+    tables.write_table(ids, path, ["m"])
+    tasks, overwrite, before = [], tables.overwrite_partitions, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def counted(df, *args, **kwargs):
+        tasks.append(df.select(F.spark_partition_id()).distinct().count())
+        overwrite(df, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "COPY_TASK_BYTES", 1 << 20)
+    monkeypatch.setattr(tables, "overwrite_partitions", counted)
+    stored = spark.read.schema("id long, v string, m string").parquet(path)
+    tables.rewrite_partitions(stored.coalesce(1).withColumn("v", F.upper("v")), path, ["m"], together=True)
+    assert tasks[0] >= 4
+    assert spark.read.parquet(path).where("v = upper(md5(cast(id AS string)))").count() == 200_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_load_follows_changed_columns_and_types(spark):
     path = new_workspace(spark, "test_columns") + "/t"
     incremental_load(spark, spark.createDataFrame([(1, 9, "2025-01")], "k long, v int, m string"), path, "m")
